@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from tripfold.layout import AGENCY, BOOKING_EXPORT, BOOKINGS
 from tripfold.operators.reshape import connection_flag, split_connections, unpivot_slots
 from tripfold.functions.columns import is_filled
-from tripfold.plans import quality, reports
+from tripfold.plans import classifier, network, quality, reports
 from tripfold.plans.booking_scope import booking_days_trips
 from tripfold.plans.keyed import clean_legs, keyed_trips, numbered_legs, numbered_legs_report
 from tripfold.plans.row_scope import row_days_trips, row_elapsed_trips
 from tripfold.profiles import AGENCY_PROFILE, FORWARD_GAP, STRICT, STRICT_FIRST
 from tripfold.sources.catalog import register_source, source_path
-from tripfold.functions.flights import is_letter_only
+from tripfold.plans.jobs import booking_source_union as _union, export_as_bookings, purge_letter_only_rows, upsert_keyed_trips
 
 
 def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +73,6 @@ def connection_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.select("*", connection_flag(trips, AGENCY).alias("has_connection"))
 
 
-def purge_letter_only_rows(df: DataFrame, layout=AGENCY) -> DataFrame:
-    """Source rows whose first flight is 1-2 letters only are removed whole;
-    rows with a NULL first flight stay."""
-    return df.where(~is_letter_only(layout.flight(1)))
-
-
 def trips_agency_purged(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_trips(purge_letter_only_rows(_agency(spark, data_dir)), AGENCY_PROFILE)
 
@@ -310,3 +304,43 @@ def profile_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     first = F.col("strict")
     differs = ~(sum(((F.col(n) == first).cast("int") for n in names), F.lit(0)) == len(names))
     return counts.select("*", differs.alias("differs"))
+
+
+# Networks and models -------------------------------------------------------
+
+def traveller_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.traveller_components(_bookings(spark, data_dir))
+
+
+def airport_hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.airport_hop_distances(_strict_legs(spark, data_dir))
+
+
+def journey_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classifier.journey_type_predictions(_bookings(spark, data_dir))
+
+
+# Source union and merge ----------------------------------------------------
+
+def booking_source_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _union(_bookings(spark, data_dir), _export(spark, data_dir))
+
+
+def trips_strict_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict trip table over bookings with the export merged in by key."""
+    bookings = _bookings(spark, data_dir)
+    delivery = export_as_bookings(_export(spark, data_dir))
+    return upsert_keyed_trips(keyed_trips(bookings, STRICT), bookings, delivery)
+
+
+def booking_preview(spark: SparkSession, data_dir: str, offset: int = 0, n: int = 20) -> DataFrame:
+    from tripfold.operators.preview import ordered_page
+
+    order = ["BookingRef", "PaxName", *[c for c in BOOKINGS.columns if c not in BOOKINGS.key]]
+    return ordered_page(_bookings(spark, data_dir), order, offset, n)
+
+
+def upload_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripfold.sources.uploads import validate_upload_lines
+
+    return validate_upload_lines(register_source(spark, data_dir, "upload_lines"))
