@@ -11,6 +11,7 @@ the distinct column names (a handful) reach the driver.
 from __future__ import annotations
 
 import io
+import sys
 import posixpath
 import re
 import zipfile
@@ -23,6 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tripfold.sources.csv_folder import list_files
+from pyspark import cloudpickle
+
+# The per-file decoder runs on executors; ship this module's code with the
+# job instead of requiring the package to be importable there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
