@@ -118,7 +118,7 @@ def export_as_bookings(export: DataFrame) -> DataFrame:
     for c in BOOKINGS.columns:
         if c not in export.columns:
             cols.append(F.lit(None).cast("string").alias(c))
-        elif c in BOOKINGS.departures:
+        elif c in BOOKINGS.departures and export.schema[c].dataType.simpleString() != "string":
             cols.append(F.col(c).cast("timestamp_ntz").cast("string").alias(c))
         else:
             cols.append(F.col(c).cast("string").alias(c))

@@ -74,7 +74,7 @@ def ingest_csv_folder(spark: SparkSession, folder: str, database: str,
     for name in list_files(spark, folder, ".csv"):
         table = table_name_for(name)
         full = f"{database}.`{table}`"
-        if spark.catalog.tableExists(table, database):
+        if spark.catalog.tableExists(f"{database}.`{table}`"):
             rows.append((name, table, "failed", None, None))
             continue
         path = f"{folder.rstrip('/')}/{name}"

@@ -109,7 +109,7 @@ def read_excel_folder(spark: SparkSession, folder: str, columns: list[str] | Non
     ``source_file``.  ``columns`` fixes the output columns (absent ones are
     NULL); by default every header seen, in order of first appearance."""
     cells = workbook_cells(spark, folder)
-    headers = cells.where(F.col("row_no") == 1).select(
+    headers = cells.where((F.col("row_no") == 1) & (F.col("col_no") > 0)).select(
         "source_file", "col_no", F.col("value").alias("column"))
     data = cells.where(F.col("row_no") > 1)
     named = data.join(headers, ["source_file", "col_no"], "left")
