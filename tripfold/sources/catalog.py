@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,3 +109,9 @@ def swap_in_table(spark: SparkSession, df: DataFrame, target: str) -> WriteRepor
     spark.sql(f"DROP TABLE IF EXISTS {target}")
     spark.sql(f"ALTER TABLE {staged} RENAME TO {target}")
     return WriteReport(target, None, added, spark.table(target).count())
+
+
+def source_file_name() -> Column:
+    """Base name of the file a row was read from.  ``_metadata.file_name`` is
+    percent-encoded; a literal ``+`` is protected before decoding."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

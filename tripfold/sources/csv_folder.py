@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tripfold.layout import BOOKINGS
+from tripfold.sources.catalog import source_file_name
 
 REPORT = StructType([StructField("file_name", StringType()), StructField("table_name", StringType()),
                      StructField("status", StringType()), StructField("rows", LongType()),
@@ -101,6 +102,6 @@ def read_booking_folder(spark: SparkSession, folder: str) -> DataFrame:
     for sep, paths in sorted(by_sep.items()):
         part = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
                      .option("escape", '"').schema(schema).csv(paths)
-                     .withColumn("file_name", F.col("_metadata.file_name")))
+                     .withColumn("file_name", source_file_name()))
         out = out.unionByName(part)
     return out

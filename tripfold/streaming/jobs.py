@@ -12,6 +12,7 @@ from tripfold.plans.keyed import clean_legs, keyed_trips
 from tripfold.plans.reports import routes
 from tripfold.plans.row_scope import row_days_trips
 from tripfold.profiles import AGENCY_PROFILE, STRICT
+from tripfold.sources.catalog import source_file_name
 from tripfold.sources.uploads import delimiter_of, field_count, parse_lines
 from tripfold.streaming.store import latest_per_key, latest_value, read_all, write_batch
 
@@ -56,7 +57,7 @@ def start_booking_files(spark: SparkSession, folder: str, raw: str, checkpoint:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.load(folder).select(F.col("value").alias("line"),
-                                       F.col("_metadata.file_name").alias("file_name"))
+                                       source_file_name().alias("file_name"))
     headers = {",".join(BOOKINGS.columns), ";".join(BOOKINGS.columns)}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
