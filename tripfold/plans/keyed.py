@@ -25,10 +25,9 @@ from tripfold.functions.flights import (
     normalize_flight,
     normalize_spaced_flight,
 )
-from tripfold.functions.columns import is_filled
 from tripfold.layout import BOOKINGS, Layout
 from tripfold.operators.dedupe import first_per_group
-from tripfold.operators.reshape import departure_type, pivot_trips, unpivot_slots
+from tripfold.operators.reshape import departure_type, pivot_trips
 from tripfold.operators.segment import (
     backward_or_gap,
     forward_gap,
@@ -65,16 +64,32 @@ def clean_legs(df: DataFrame, profile: KeyedProfile, layout: Layout | None = Non
     Columns: header, slot, cleaned flight, departure (timestamp_ntz), origin,
     destination.  ``layout`` defaults to the profile's (pass a shorter one for
     a short export); ``extra`` source columns are carried along.
+
+    Cleaning happens inside the structs the slot generator emits, so the
+    regex and the parse run once per slot and the filters apply to generated
+    columns (Catalyst cannot push them below the generator and repeat the
+    expressions).  A flight that is NULL or only spaces cleans to NULL or ''.
     """
     layout = layout or profile.layout
     dep_type = departure_type(df, layout)
-    slots = unpivot_slots(df, layout, extra=extra)
-    flight = clean_flight(profile, F.col("flight"))
-    departure = parse_departure(F.col("departure_text"), dep_type, profile.years)
-    legs = (slots.where(is_filled("flight"))
-                 .select(*layout.header, *extra, "slot", flight.alias("flight"),
-                         departure.alias("departure"), "origin", "destination"))
-    return legs.where(F.col("departure").isNotNull() & ~is_placeholder(profile, F.col("flight")))
+
+    def maybe(name: str, dtype: str = "string"):
+        return F.col(name) if name in df.columns else F.lit(None).cast(dtype)
+
+    slots = [
+        F.struct(
+            F.lit(i).alias("slot"),
+            clean_flight(profile, maybe(layout.flight(i))).alias("flight"),
+            parse_departure(maybe(layout.departure(i), dep_type.simpleString()), dep_type,
+                            profile.years).alias("departure"),
+            maybe(layout.airport(i)).alias("origin"),
+            maybe(layout.airport(i + 1)).alias("destination"))
+        for i in range(1, layout.slots + 1)
+    ]
+    legs = df.select(*[maybe(c).alias(c) for c in (*layout.header, *extra)],
+                     F.inline(F.array(*slots)))
+    return legs.where((F.col("flight") != "") & F.col("departure").isNotNull()
+                      & ~is_placeholder(profile, F.col("flight")))
 
 
 def dedupe_legs(legs: DataFrame, profile: KeyedProfile) -> DataFrame:
