@@ -1,0 +1,43 @@
+-- Legs and passengers per marketing carrier and month.
+WITH slots AS (
+  SELECT PaxName, BookingRef, ETicketNo, ClientCode, Airline, JourneyType, 1 AS slot, FlightNumber1 AS flight, DepartureDateLocal1 AS departure_text, Airport1 AS origin, Airport2 AS destination FROM bookings
+UNION ALL
+  SELECT PaxName, BookingRef, ETicketNo, ClientCode, Airline, JourneyType, 2 AS slot, FlightNumber2 AS flight, DepartureDateLocal2 AS departure_text, Airport2 AS origin, Airport3 AS destination FROM bookings
+UNION ALL
+  SELECT PaxName, BookingRef, ETicketNo, ClientCode, Airline, JourneyType, 3 AS slot, FlightNumber3 AS flight, DepartureDateLocal3 AS departure_text, Airport3 AS origin, Airport4 AS destination FROM bookings
+UNION ALL
+  SELECT PaxName, BookingRef, ETicketNo, ClientCode, Airline, JourneyType, 4 AS slot, FlightNumber4 AS flight, DepartureDateLocal4 AS departure_text, Airport4 AS origin, Airport5 AS destination FROM bookings
+UNION ALL
+  SELECT PaxName, BookingRef, ETicketNo, ClientCode, Airline, JourneyType, 5 AS slot, FlightNumber5 AS flight, DepartureDateLocal5 AS departure_text, Airport5 AS origin, Airport6 AS destination FROM bookings
+UNION ALL
+  SELECT PaxName, BookingRef, ETicketNo, ClientCode, Airline, JourneyType, 6 AS slot, FlightNumber6 AS flight, DepartureDateLocal6 AS departure_text, Airport6 AS origin, Airport7 AS destination FROM bookings
+UNION ALL
+  SELECT PaxName, BookingRef, ETicketNo, ClientCode, Airline, JourneyType, 7 AS slot, FlightNumber7 AS flight, DepartureDateLocal7 AS departure_text, Airport7 AS origin, Airport8 AS destination FROM bookings
+),
+parsed AS (
+  SELECT PaxName, BookingRef, ETicketNo, ClientCode, Airline, JourneyType, slot, regexp_replace(upper(trim(flight, ' ')), '^([A-Z]{2,3})0*([0-9]+)$', '\1\2') AS flight, CASE WHEN regexp_full_match(trim(departure_text, ' '), '([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2})([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?') THEN try_cast(replace(replace(trim(departure_text, ' '), '/', '-'), 'T', ' ') AS TIMESTAMP) END AS departure, origin, destination
+  FROM slots WHERE trim(slots.flight, ' ') <> ''
+),
+cleaned AS (
+  SELECT * FROM parsed
+  WHERE departure IS NOT NULL AND year(departure) BETWEEN 1990 AND 2100 AND flight NOT LIKE '%000'
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY PaxName, BookingRef, departure ORDER BY slot NULLS FIRST, flight NULLS FIRST, origin NULLS FIRST, destination NULLS FIRST, ETicketNo NULLS FIRST, ClientCode NULLS FIRST, Airline NULLS FIRST, JourneyType NULLS FIRST) AS rn FROM cleaned
+),
+deduped AS (SELECT * FROM ranked WHERE rn = 1),
+with_prev AS (
+  SELECT *, lag(departure) OVER (PARTITION BY PaxName, BookingRef ORDER BY slot, departure) AS prev,
+            lag(destination) OVER (PARTITION BY PaxName, BookingRef ORDER BY slot, departure) AS prev_destination
+  FROM deduped
+),
+with_trip AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR departure < prev OR departure > prev + INTERVAL 36 HOUR THEN 1 ELSE 0 END)
+      OVER (PARTITION BY PaxName, BookingRef ORDER BY slot, departure ROWS UNBOUNDED PRECEDING) AS trip_no
+  FROM with_prev
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY PaxName, BookingRef, trip_no ORDER BY slot, departure) AS seq FROM with_trip
+)
+SELECT CASE WHEN regexp_full_match(flight, '[A-Z]{2,3}[0-9]+') THEN regexp_extract(flight, '^([A-Z]{2,3})', 1) ELSE substr(flight, 1, 2) END AS carrier, strftime(departure, '%Y-%m') AS month, count(*) AS legs, count(DISTINCT struct_pack(p := PaxName, b := BookingRef)) AS passengers
+FROM numbered GROUP BY 1, 2

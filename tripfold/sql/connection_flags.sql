@@ -1,0 +1,68 @@
+-- Agency trips with a flag for a known first connection.
+WITH slots AS (
+  SELECT pax_name, pnr_crs, pnr_airline, airlines, ticket_number, 1 AS slot, s1_flt_no AS flight, s1_date AS departure_text, airport_1 AS origin, airport_2 AS destination FROM agency_bookings
+UNION ALL
+  SELECT pax_name, pnr_crs, pnr_airline, airlines, ticket_number, 2 AS slot, s2_flt_no AS flight, s2_date AS departure_text, airport_2 AS origin, airport_3 AS destination FROM agency_bookings
+UNION ALL
+  SELECT pax_name, pnr_crs, pnr_airline, airlines, ticket_number, 3 AS slot, s3_flt_no AS flight, s3_date AS departure_text, airport_3 AS origin, airport_4 AS destination FROM agency_bookings
+UNION ALL
+  SELECT pax_name, pnr_crs, pnr_airline, airlines, ticket_number, 4 AS slot, s4_flt_no AS flight, s4_date AS departure_text, airport_4 AS origin, airport_5 AS destination FROM agency_bookings
+UNION ALL
+  SELECT pax_name, pnr_crs, pnr_airline, airlines, ticket_number, 5 AS slot, s5_flt_no AS flight, s5_date AS departure_text, airport_5 AS origin, airport_6 AS destination FROM agency_bookings
+UNION ALL
+  SELECT pax_name, pnr_crs, pnr_airline, airlines, ticket_number, 6 AS slot, s6_flt_no AS flight, s6_date AS departure_text, airport_6 AS origin, airport_7 AS destination FROM agency_bookings
+),
+parsed AS (
+  SELECT pax_name, pnr_crs, pnr_airline, airlines, ticket_number, slot, regexp_replace(upper(trim(flight, ' ')), '^([A-Z]{2,3})\s*0*([0-9]+)$', '\1\2') AS flight, CASE WHEN regexp_full_match(trim(departure_text, ' '), '([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2})([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?') THEN try_cast(replace(replace(trim(departure_text, ' '), '/', '-'), 'T', ' ') AS TIMESTAMP) END AS departure, origin, destination
+  FROM slots WHERE trim(slots.flight, ' ') <> ''
+),
+cleaned AS (
+  SELECT * FROM parsed
+  WHERE departure IS NOT NULL AND year(departure) BETWEEN 1990 AND 2027 AND NOT regexp_full_match(flight, '[A-Z]{1,2}')
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY pax_name, pnr_crs, departure ORDER BY slot NULLS FIRST, flight NULLS FIRST, origin NULLS FIRST, destination NULLS FIRST, pnr_airline NULLS FIRST, airlines NULLS FIRST, ticket_number NULLS FIRST) AS rn FROM cleaned
+),
+deduped AS (SELECT * FROM ranked WHERE rn = 1),
+with_prev AS (
+  SELECT *, lag(departure) OVER (PARTITION BY pax_name, pnr_crs ORDER BY departure, slot) AS prev,
+            lag(destination) OVER (PARTITION BY pax_name, pnr_crs ORDER BY departure, slot) AS prev_destination
+  FROM deduped
+),
+with_trip AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR departure > prev + INTERVAL 36 HOUR THEN 1 ELSE 0 END)
+      OVER (PARTITION BY pax_name, pnr_crs ORDER BY departure, slot ROWS UNBOUNDED PRECEDING) AS trip_no
+  FROM with_prev
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY pax_name, pnr_crs, trip_no ORDER BY departure, slot) AS seq FROM with_trip
+),
+trips AS (
+SELECT pax_name,
+       pnr_crs,
+       arg_min(pnr_airline, seq) AS pnr_airline,
+       arg_min(airlines, seq) AS airlines,
+       arg_min(ticket_number, seq) AS ticket_number,
+       max(flight) FILTER (WHERE seq = 1) AS s1_flt_no,
+       max(flight) FILTER (WHERE seq = 2) AS s2_flt_no,
+       max(flight) FILTER (WHERE seq = 3) AS s3_flt_no,
+       max(flight) FILTER (WHERE seq = 4) AS s4_flt_no,
+       max(flight) FILTER (WHERE seq = 5) AS s5_flt_no,
+       max(flight) FILTER (WHERE seq = 6) AS s6_flt_no,
+       max(departure) FILTER (WHERE seq = 1) AS s1_date,
+       max(departure) FILTER (WHERE seq = 2) AS s2_date,
+       max(departure) FILTER (WHERE seq = 3) AS s3_date,
+       max(departure) FILTER (WHERE seq = 4) AS s4_date,
+       max(departure) FILTER (WHERE seq = 5) AS s5_date,
+       max(departure) FILTER (WHERE seq = 6) AS s6_date,
+       max(origin) FILTER (WHERE seq = 1) AS airport_1,
+       max(destination) FILTER (WHERE seq = 1) AS airport_2,
+       max(destination) FILTER (WHERE seq = 2) AS airport_3,
+       max(destination) FILTER (WHERE seq = 3) AS airport_4,
+       max(destination) FILTER (WHERE seq = 4) AS airport_5,
+       max(destination) FILTER (WHERE seq = 5) AS airport_6,
+       max(destination) FILTER (WHERE seq = 6) AS airport_7
+FROM numbered
+GROUP BY pax_name, pnr_crs, trip_no
+)
+SELECT *, (airport_1 IS NOT NULL AND airport_2 IS NOT NULL AND airport_3 IS NOT NULL) AS has_connection FROM trips

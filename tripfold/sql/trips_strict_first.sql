@@ -1,0 +1,67 @@
+-- Strict trips on the typed 5-slot export; header from each trip's first leg, 7 output slots.
+WITH slots AS (
+  SELECT PaxName, BookingRef, ETicketNo, ClientCode, Airline, JourneyType, 1 AS slot, FlightNumber1 AS flight, DepartureDateLocal1 AS departure_text, Airport1 AS origin, Airport2 AS destination FROM booking_export
+UNION ALL
+  SELECT PaxName, BookingRef, ETicketNo, ClientCode, Airline, JourneyType, 2 AS slot, FlightNumber2 AS flight, DepartureDateLocal2 AS departure_text, Airport2 AS origin, Airport3 AS destination FROM booking_export
+UNION ALL
+  SELECT PaxName, BookingRef, ETicketNo, ClientCode, Airline, JourneyType, 3 AS slot, FlightNumber3 AS flight, DepartureDateLocal3 AS departure_text, Airport3 AS origin, Airport4 AS destination FROM booking_export
+UNION ALL
+  SELECT PaxName, BookingRef, ETicketNo, ClientCode, Airline, JourneyType, 4 AS slot, FlightNumber4 AS flight, DepartureDateLocal4 AS departure_text, Airport4 AS origin, Airport5 AS destination FROM booking_export
+UNION ALL
+  SELECT PaxName, BookingRef, ETicketNo, ClientCode, Airline, JourneyType, 5 AS slot, FlightNumber5 AS flight, DepartureDateLocal5 AS departure_text, Airport5 AS origin, Airport6 AS destination FROM booking_export
+),
+parsed AS (
+  SELECT PaxName, BookingRef, ETicketNo, ClientCode, Airline, JourneyType, slot, regexp_replace(upper(trim(flight, ' ')), '^([A-Z]{2,3})0*([0-9]+)$', '\1\2') AS flight, departure_text AS departure, origin, destination
+  FROM slots WHERE trim(slots.flight, ' ') <> ''
+),
+cleaned AS (
+  SELECT * FROM parsed
+  WHERE departure IS NOT NULL AND year(departure) BETWEEN 1990 AND 2100 AND flight NOT LIKE '%000'
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY PaxName, BookingRef, departure ORDER BY slot NULLS FIRST, flight NULLS FIRST, origin NULLS FIRST, destination NULLS FIRST, ETicketNo NULLS FIRST, ClientCode NULLS FIRST, Airline NULLS FIRST, JourneyType NULLS FIRST) AS rn FROM cleaned
+),
+deduped AS (SELECT * FROM ranked WHERE rn = 1),
+with_prev AS (
+  SELECT *, lag(departure) OVER (PARTITION BY PaxName, BookingRef ORDER BY slot, departure) AS prev,
+            lag(destination) OVER (PARTITION BY PaxName, BookingRef ORDER BY slot, departure) AS prev_destination
+  FROM deduped
+),
+with_trip AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR departure < prev OR departure > prev + INTERVAL 36 HOUR THEN 1 ELSE 0 END)
+      OVER (PARTITION BY PaxName, BookingRef ORDER BY slot, departure ROWS UNBOUNDED PRECEDING) AS trip_no
+  FROM with_prev
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY PaxName, BookingRef, trip_no ORDER BY slot, departure) AS seq FROM with_trip
+)
+SELECT PaxName,
+       BookingRef,
+       CAST(NULL AS VARCHAR) AS ETicketNo,
+       arg_min_null(ClientCode, seq) AS ClientCode,
+       arg_min_null(Airline, seq) AS Airline,
+       arg_min_null(JourneyType, seq) AS JourneyType,
+       max(flight) FILTER (WHERE seq = 1) AS FlightNumber1,
+       max(flight) FILTER (WHERE seq = 2) AS FlightNumber2,
+       max(flight) FILTER (WHERE seq = 3) AS FlightNumber3,
+       max(flight) FILTER (WHERE seq = 4) AS FlightNumber4,
+       max(flight) FILTER (WHERE seq = 5) AS FlightNumber5,
+       max(flight) FILTER (WHERE seq = 6) AS FlightNumber6,
+       max(flight) FILTER (WHERE seq = 7) AS FlightNumber7,
+       max(departure) FILTER (WHERE seq = 1) AS DepartureDateLocal1,
+       max(departure) FILTER (WHERE seq = 2) AS DepartureDateLocal2,
+       max(departure) FILTER (WHERE seq = 3) AS DepartureDateLocal3,
+       max(departure) FILTER (WHERE seq = 4) AS DepartureDateLocal4,
+       max(departure) FILTER (WHERE seq = 5) AS DepartureDateLocal5,
+       max(departure) FILTER (WHERE seq = 6) AS DepartureDateLocal6,
+       max(departure) FILTER (WHERE seq = 7) AS DepartureDateLocal7,
+       max(origin) FILTER (WHERE seq = 1) AS Airport1,
+       max(destination) FILTER (WHERE seq = 1) AS Airport2,
+       max(destination) FILTER (WHERE seq = 2) AS Airport3,
+       max(destination) FILTER (WHERE seq = 3) AS Airport4,
+       max(destination) FILTER (WHERE seq = 4) AS Airport5,
+       max(destination) FILTER (WHERE seq = 5) AS Airport6,
+       max(destination) FILTER (WHERE seq = 6) AS Airport7,
+       max(destination) FILTER (WHERE seq = 7) AS Airport8
+FROM numbered
+GROUP BY PaxName, BookingRef, trip_no
