@@ -20,6 +20,7 @@ from tripfold.functions.sql import register_sql_functions
 from tripfold.layout import AGENCY, BOOKINGS, Layout
 from tripfold.operators.reshape import departure_type, unpivot_slots
 from tripfold.profiles import AGENCY_YEARS, STRICT, STRICT_YEARS
+from tripfold.sources.catalog import spread_scan
 
 
 def raw_cells(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -106,7 +107,7 @@ def rejected_legs_strict(df: DataFrame, layout: Layout = BOOKINGS) -> DataFrame:
     and joined back, never by a per-group window.
     """
     dep_type = departure_type(df, layout)
-    slots = unpivot_slots(with_row_identity(df), layout, extra=("_row",))
+    slots = unpivot_slots(spread_scan(with_row_identity(df)), layout, extra=("_row",))
     flight = normalize_flight("flight")
     parsed = parse_departure(F.col("departure_text"), dep_type, years=None)
     reason = (F.when(~is_filled("flight"), "no_flight")

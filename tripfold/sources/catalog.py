@@ -35,9 +35,26 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan arrives in fewer
+    splits than there are cores.
+
+    Parquet splits at row-group boundaries, so a file written as one large row
+    group is read by one task, and every map-side step after it (slot
+    generation, cleaning, partial aggregation) would run in that task.  Inputs
+    of real size arrive in many splits and pass unchanged; only the planned
+    split count is looked at, nothing is executed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def register_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Expose ``<data_dir>/<name>.parquet`` as table ``name`` and read it by name."""
-    spark.read.parquet(source_path(data_dir, name)).createOrReplaceTempView(name)
+    """Expose ``<data_dir>/<name>.parquet`` as table ``name`` (spread by
+    :func:`spread_scan`) and read it by name."""
+    spread_scan(spark.read.parquet(source_path(data_dir, name))).createOrReplaceTempView(name)
     return spark.table(name)
 
 
