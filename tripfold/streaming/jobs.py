@@ -14,7 +14,7 @@ from tripfold.plans.row_scope import row_days_trips
 from tripfold.profiles import AGENCY_PROFILE, STRICT
 from tripfold.sources.catalog import source_file_name
 from tripfold.sources.uploads import delimiter_of, field_count, parse_lines
-from tripfold.streaming.store import latest_per_key, latest_value, read_all, write_batch
+from tripfold.streaming.store import key_bucket, latest_per_key, latest_value, read_all, write_batch
 
 
 def start_leg_cleaning(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
@@ -85,18 +85,26 @@ def start_agency_trips(stream: DataFrame, store: str, checkpoint: str) -> Stream
     every passenger key the batch touches from all of that key's rows so far
     (a late row may merge trips or change a first leg), and write those
     trips plus the touched keys as the batch's version.  Readers take each
-    key's latest version (:func:`read_agency_trips`)."""
+    key's latest version (:func:`read_agency_trips`).
+
+    The raw log is partitioned by key-hash bucket, and the batch's buckets
+    (at most ``KEY_BUCKETS`` small integers) become a partition filter, so a
+    batch that touches few keys reads only their part of the log."""
     spark = stream.sparkSession
     key = list(AGENCY.key)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{store}/raw", batch_id)
-        raw = spark.read.parquet(f"{store}/raw").drop("_batch")
-        touched = batch.select(*key).distinct()
+        tagged = batch.withColumn("_kb", key_bucket(key)).persist()
+        write_batch(tagged, f"{store}/raw", batch_id, partition_by=("_kb",))
+        buckets = [r["_kb"] for r in tagged.select("_kb").distinct().collect()]
+        raw = (spark.read.parquet(f"{store}/raw").where(F.col("_kb").isin(buckets))
+                    .drop("_batch", "_kb"))
+        touched = tagged.select(*key).distinct()
         k = F.struct(*[F.col(c) for c in key])
         affected = raw.join(touched.select(k.alias("_k")), k == F.col("_k"), "left_semi")
         write_batch(keyed_trips(affected, AGENCY_PROFILE), f"{store}/trips", batch_id)
         write_batch(touched, f"{store}/keys", batch_id)
+        tagged.unpersist()
 
     return stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).start()
 
