@@ -3,11 +3,16 @@ and returns its result with a few digest columns."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .decontaminate import contaminated, contamination
+from .html_text import extract_main_text
 from .quality_model import quality_scores
 from .quality_rules import quality_verdicts
+from .token_counts import token_counts
 from .toxicity import toxicity_scores
 
 
@@ -38,3 +43,24 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     verdicts = quality_verdicts(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return verdicts.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                            "n_repeat_words", "base_failed", "kept", "stratum", "rejected_by")
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 1024) -> DataFrame:
+    """Token count of every document, by a byte-level vocabulary in ``TOKENIZER_DIR`` unless a path is given."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts(_table(spark, folder, "documents"), tokenizer)
+    return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages found in every document."""
+    found = contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), contaminated().alias("contaminated"),
+                        "longest", "longest_at", "longest_item")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = _table(spark, folder, "pages").select(F.struct("page_id", "url").alias("page"), "html")
+    return extract_main_text(pages, "page", "html").select("id.page_id", "id.url", "text", F.length("text").cast("long").alias("n_chars"))
