@@ -18,27 +18,47 @@ def _cut(df: DataFrame) -> DataFrame:
     raise RuntimeError("set spark.checkpoint.dir (SparkContext.setCheckpointDir) to run graph loops")
 
 
+def _flat(links: DataFrame) -> bool:
+    """Whether every node hangs on one label, and no label hangs on another."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).unionByName(
+        links.select(F.col("v").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")))
+    uses = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return uses.where("hangs > 1 or (hangs > 0 and holds > 0)").isEmpty()
+
+
+def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Components of an undirected graph given as links between two nodes.
+
+    Returns (node, label) for every linked node; label is the smallest node of
+    its component.  Each round hangs every node's larger neighbours, then its
+    smaller ones, onto the smallest node in sight, so trees flatten and the
+    rounds grow with the logarithm of the longest chain, not its length.
+    """
+    links = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u != v")
+    links = _cut(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    while not _flat(links):
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
+        links = _cut(smaller.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct())
+    return (links.select(F.col("u").alias("node"), F.col("v").alias("label"))
+            .unionByName(links.select(F.col("v").alias("node"), F.col("v").alias("label")).distinct()))
+
+
 def connected_components(edges: DataFrame, node: str = "node", via: str = "via") -> DataFrame:
     """Components of a bipartite graph given as (node, via) pairs.
 
-    Returns (node, label) where label is the smallest node of the component
-    (struct ordering, NULL fields first).  Nodes link when they share a
-    ``via`` value; labels shrink monotonically, so the loop ends when no
-    label changes (at most the component diameter rounds).
+    Returns (node, label) for every node, where label is the smallest node of
+    the component (struct ordering, NULL fields first).  Nodes link when they
+    share a ``via`` value.
     """
     pairs = _cut(edges.select(F.col(node).alias("node"), F.col(via).alias("via")).distinct())
-    labels = _cut(pairs.select("node").distinct().select("node", F.col("node").alias("label")))
-    while True:
-        via_min = (pairs.join(labels, "node").groupBy("via").agg(F.min("label").alias("vl")))
-        proposed = (pairs.join(via_min, "via").groupBy("node").agg(F.min("vl").alias("pl")))
-        new = (labels.join(proposed, "node", "left")
-                     .select("node", F.least("label", F.coalesce("pl", "label")).alias("label"),
-                             (F.coalesce(F.col("pl") < F.col("label"), F.lit(False))).alias("_chg")))
-        new = _cut(new)
-        changed = new.where("_chg").count()
-        labels = new.drop("_chg")
-        if changed == 0:
-            return labels
+    hubs = pairs.groupBy("via").agg(F.min("node").alias("hub"))
+    linked = link_components(pairs.join(hubs, "via"), "node", "hub")
+    return (pairs.select("node").distinct().join(linked, "node", "left")
+            .select("node", F.coalesce("label", "node").alias("label")))
 
 
 def hop_distances(edges: DataFrame, src: str = "origin", dst: str = "destination") -> DataFrame:
