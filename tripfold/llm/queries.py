@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from .decontaminate import contaminated, contamination
 from .html_text import extract_main_text
+from .mixing import mixing_plan
+from .order_minhash import near_duplicate_classes
 from .quality_model import quality_scores
 from .quality_rules import quality_verdicts
 from .token_counts import token_counts
@@ -64,3 +66,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     pages = _table(spark, folder, "pages").select(F.struct("page_id", "url").alias("page"), "html")
     return extract_main_text(pages, "page", "html").select("id.page_id", "id.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near duplicates of every document."""
+    classes = near_duplicate_classes(_table(spark, folder, "documents"))
+    return classes.select(F.col("id").alias("doc_id"), "class_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the mix takes every document."""
+    return mixing_plan(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
