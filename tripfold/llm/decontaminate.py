@@ -194,3 +194,9 @@ def _search_batch(batch: pa.RecordBatch, passages: Passages, last: bool) -> pa.R
 def contaminated(share: int = 20):
     """Whether hits cover at least one word in ``share``."""
     return (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words"))
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that no benchmark item has contaminated."""
+    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    return contamination(whole, benchmark, "row").where(~contaminated()).select("id.*")

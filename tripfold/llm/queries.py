@@ -14,6 +14,7 @@ from .mixing import mixing_plan
 from .order_minhash import near_duplicate_classes
 from .quality_model import quality_scores
 from .quality_rules import quality_verdicts
+from .suffix_dedup import cut_repeats
 from .token_counts import token_counts
 from .toxicity import toxicity_scores
 
@@ -77,3 +78,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often the mix takes every document."""
     return mixing_plan(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages of earlier ones."""
+    cut = cut_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from bisect import bisect_left, bisect_right
 
 from pyspark.ml.classification import GBTClassifier
@@ -86,8 +87,9 @@ def _spelled_out(words: list[str], insults: frozenset[str]) -> int:
 
 def text_signals(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  insults: frozenset[str] = INSULTS) -> DataFrame:
-    """One row per row of ``docs``: its id and the signals of its whole text."""
-    return per_text(docs, id_col, text_col, lambda text: signals_of(text, insults), {c: "double" for c in SIGNALS})
+    """One row per row of ``docs``: its id, a CRC-32 and the signals of its whole text."""
+    return per_text(docs, id_col, text_col, lambda text: [zlib.crc32((text or "").encode("utf-8", "surrogatepass")), *signals_of(text, insults)],
+                    {"text_key": "bigint"} | {c: "double" for c in SIGNALS})
 
 
 def toxic_words(sample: DataFrame, least_surprise: float = 2.0, most_words: int = 5_000) -> frozenset[str]:
@@ -112,7 +114,7 @@ def toxic_words(sample: DataFrame, least_surprise: float = 2.0, most_words: int
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     label_col: str = "toxic", learn_from: Column | None = None, max_rows: int = 20_000,
                     trees: int = 12, depth: int = 3) -> DataFrame:
-    """Score every row of ``docs``: (id, score in 0..1, predicted 0/1).
+    """Score every row of ``docs``: (id, text_key, score in 0..1, predicted 0/1).
 
     ``learn_from`` restricts, by the id column, which labelled rows may be
     learned from.  At most ``max_rows`` of them are used, the ones with the
@@ -135,7 +137,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     classes = sample.where("part > 0").select("label").distinct().count()
     if classes < 2 or not sample.where("part = 0").limit(1).count():
         score = F.lit(positive / n if n else 0.0)
-        return signals.select("id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+        return signals.select("id", "text_key", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
     assemble = VectorAssembler(inputCols=SIGNALS, outputCol="features").transform
     boosted = GBTClassifier(labelCol="label", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7, cacheNodeIds=False)
@@ -143,7 +145,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     raw = vector_to_array("probability")[1].alias("raw")
     calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(
         model.transform(assemble(sample.where("part = 0"))).select(raw, "label"))
-    scored = calibration.transform(model.transform(assemble(signals)).select("id", raw))
+    scored = calibration.transform(model.transform(assemble(signals)).select("id", "text_key", raw))
     # The trees' own order breaks ties between texts on one calibrated step.
     score = F.least(F.lit(1.0), F.greatest(F.lit(0.0), 0.98 * F.col("score") + 0.02 * F.col("raw")))
-    return scored.select("id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+    return scored.select("id", "text_key", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that are not predicted to be toxic."""
+    toxic = toxicity_scores(docs, labels, id_col, text_col, **options).where("predicted = 1").select(
+        F.col("id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    key = F.crc32(F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary"))
+    return docs.join(toxic, docs[id_col].eqNullSafe(toxic["_id"]) & (key == toxic["_key"]), "left_anti")
