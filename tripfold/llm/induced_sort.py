@@ -71,7 +71,12 @@ class SuffixQueue:
 
 def refine(rank: np.ndarray, active: np.ndarray, key: np.ndarray) -> np.ndarray:
     """Split ties of ``rank`` among ``active`` by ``key``; returns those still tied."""
-    order = np.lexsort((key, rank[active]))
+    if len(rank) < 1 << 31 and not key.max() >> np.uint64(32):
+        order = np.argsort((rank[active].astype(np.uint64) << np.uint64(32)) | key)
+    elif not rank[active].any():
+        order = np.argsort(key)
+    else:
+        order = np.lexsort((key, rank[active]))
     at, old, key = active[order], rank[active[order]], key[order]
     group = np.append(True, old[1:] != old[:-1])
     part = group | np.append(True, key[1:] != key[:-1])
@@ -102,7 +107,7 @@ def sorted_minima(text: np.ndarray, minima: np.ndarray, smaller: np.ndarray, dep
     tied = tied[counts[rank] > 1]
     while len(tied) and 2 * distance <= depth + 2:  # a stretch has two symbols at least
         after = np.minimum(tied + distance, len(minima) - 1)
-        tied, distance = refine(rank, tied, rank[after].copy()), 2 * distance
+        tied, distance = refine(rank, tied, rank[after].astype(np.uint64)), 2 * distance
     return minima[np.argsort(rank, kind="stable")]
 
 

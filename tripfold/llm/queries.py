@@ -82,5 +82,5 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without passages of earlier ones."""
-    cut = cut_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    cut = cut_repeats(_table(spark, folder, "documents").select("doc_id", "text"), keep_text=False)
     return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

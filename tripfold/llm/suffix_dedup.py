@@ -33,36 +33,39 @@ from .staging import shared_folder, stage
 LENGTH, GRAM = 50, 20
 #: Bytes of text per block (beyond one document), per group of anchors, and per suffix shard.
 BLOCK, ANCHORED, SHARD = 1 << 19, 32 << 20, 3 << 20
+CACHED = 1 << 16
+NO_TEXT = "_no_text"
 NO_ID = np.int64(2**63 - 1)
-MULTIPLIER = 0x9E3779B97F4A7C15
+MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring strings with one anchor: (start, count, hash, document)."""
-    sizes = np.maximum(np.diff(bounds) - LENGTH + 1, 0)
-    if not sizes.sum():
+    if len(data) < LENGTH:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    hashed, width = {1: data.astype(np.uint64) + np.uint64(1)}, 1
-    while 2 * width <= GRAM:
-        part, power = hashed[width], np.uint64(pow(MULTIPLIER, width, 1 << 64))
-        hashed[2 * width], width = part[:-width] * power + part[width:], 2 * width
-    total, covered = hashed[width], width
-    while covered < GRAM:
-        width = max(w for w in hashed if w <= GRAM - covered)
-        part = hashed[width][covered:]
-        size = min(len(total), len(part))
-        total = total[:size] * np.uint64(pow(MULTIPLIER, width, 1 << 64)) + part[:size]
-        covered += width
-    total = (total ^ (total >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    least, covered = total ^ (total >> np.uint64(29)), 1
+    # Eight bytes from every position on, three of which cover a piece of GRAM bytes.
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    size = len(data) - GRAM + 1
+    total = eight[:size] * MULTIPLIERS[0]
+    for place, multiplier in zip((8, GRAM - 8), MULTIPLIERS[1:]):
+        total += eight[place:place + size] * multiplier
+    total ^= total >> np.uint64(32)
+    total *= MULTIPLIERS[0]
+    least, covered = total, 1
     while covered < LENGTH - GRAM + 1:
         step = min(covered, LENGTH - GRAM + 1 - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    start = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + bounds[owner]
-    value = least[start]
-    first = np.flatnonzero(np.append(True, (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])))
-    return start[first], np.diff(np.append(first, len(owner))), value[first], owner[first]
+    # Runs end where the anchor changes, and where documents or their last whole strings end.
+    ends = bounds[1:] - LENGTH + 1
+    ends_here = np.ones(len(least) + 1, bool)
+    np.not_equal(least[1:], least[:-1], out=ends_here[1:-1])
+    ends_here[bounds[bounds < len(least)]] = True
+    ends_here[ends[(ends > 0) & (ends < len(least))]] = True
+    cuts = np.flatnonzero(ends_here)
+    start, count = cuts[:-1], np.diff(cuts)
+    owner = np.searchsorted(bounds, start, "right") - 1
+    whole = start < ends[owner]
+    return start[whole], count[whole], least[start[whole]], owner[whole]
 
 
 class Block:
@@ -70,7 +73,14 @@ class Block:
 
     def __init__(self, text: bytes, bounds: bytes, ids: bytes):
         self.text, self.bounds, self.ids = text, np.frombuffer(bounds, np.int64), np.frombuffer(ids, np.int64)
-        self.start, self.count, value, owner = anchors(np.frombuffer(text, np.uint8), self.bounds)
+        data, runs, first = np.frombuffer(text, np.uint8), [], 0
+        while first < len(self.bounds) - 1:  # a few documents at a time, to stay in the processor's cache
+            last = max(first + 1, int(np.searchsorted(self.bounds, self.bounds[first] + CACHED, "right")) - 1)
+            at = self.bounds[first]
+            start, count, value, owner = anchors(data[at:self.bounds[last]], self.bounds[first:last + 1] - at)
+            runs.append((start + at, count, value, owner + first))
+            first = last
+        self.start, self.count, value, owner = map(np.concatenate, zip(*runs))
         self.owner = self.ids[owner]
         self.hashes, self.hash_of = np.unique(value, return_inverse=True)
 
@@ -107,7 +117,8 @@ def _packed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Blocks (block, text, bounds, ids, rows), written as a bucketed table."""
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    source = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.struct(*docs.columns).alias("row"))
+    source = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"),
+                         F.struct(F.col(text_col).isNull().alias(NO_TEXT), *(c for c in docs.columns if c != text_col)).alias("row"))
     kinds = f"block bigint, text binary, bounds binary, ids binary, rows array<{source.schema['row'].dataType.simpleString()}>"
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,28 +238,32 @@ def repeated_bytes(block: Block, shared: np.ndarray, shards: int, replies: list[
     """Flags of the block's bytes that are to be cut."""
     found, runs, keys = block.pieces(shared, shards)
     bits = {r["part"]: np.unpackbits(np.frombuffer(r["bits"], np.uint8)) for r in replies}
-    at, verdict = dict.fromkeys(bits, 0), {}
+    at, place, size, flags = dict.fromkeys(bits, 0), {}, 0, []
     for text, (shard, owner) in found.items():
-        size = len(text) - LENGTH + 1
-        verdict[text] = (owner, bits[shard][at[shard]:at[shard] + size])
-        at[shard] += size
+        count = len(text) - LENGTH + 1
+        flags.append(bits[shard][at[shard]:at[shard] + count])
+        at[shard] += count
+        place[text] = (size, owner)
+        size += count
     change = np.zeros(len(block.text) + 1, np.int32)
-    for run, key in zip(runs.tolist(), keys):
-        start, (first, flags) = int(block.start[run]), verdict[key]
-        if block.owner[run] > first:  # a smaller id of this block has the same text
-            change[start] += 1
-            change[start + len(key)] -= 1
-        elif flags.any():
-            where = start + np.flatnonzero(flags)
-            change[where] += 1
-            change[where + LENGTH] -= 1
+    if keys:
+        where, first = np.array([place[key] for key in keys], np.int64).T
+        count, start = block.count[runs], block.start[runs]
+        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        # A smaller id of this block may have the same text; else the shard's verdict holds.
+        cut = np.concatenate(flags)[np.repeat(where, count) + step].astype(bool) | np.repeat(block.owner[runs] > first, count)
+        string = (np.repeat(start, count) + step)[cut]
+        change[string] += 1  # strings differ, so no place counts twice
+        change[string + LENGTH] -= 1
     return np.cumsum(change[:-1]) > 0
 
 
-def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                keep_text: bool = True) -> DataFrame:
     """One row for each row of ``docs``, with its repeated passages removed.
 
-    Columns: row (the input row as a struct), kept (the remaining text),
+    Columns: row (the input row's other columns as a struct), kept (the
+    remaining text, or null without ``keep_text``),
     n_bytes, n_removed, n_spans (maximal removed runs) and kept_sha256 (of
     the remaining bytes; in ``kept`` characters that a cut splits are missing).  Ids
     are whole numbers.  Null texts are empty.  A row without an id counts as
@@ -283,7 +298,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     gone = removed[a:b]
                     kept = data[a:b][~gone].tobytes() if gone.any() else block.text[a:b]
                     spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(b > a and gone[0])
-                    results.append((kept.decode("utf-8", "ignore"), b - a, b - a - len(kept), spans, hashlib.sha256(kept).hexdigest()))
+                    results.append((kept.decode("utf-8", "ignore") if keep_text else None, b - a, b - a - len(kept), spans, hashlib.sha256(kept).hexdigest()))
                 rows = batch.column("rows").slice(i, 1).flatten()
                 yield pa.RecordBatch.from_arrays([rows.cast(schema.field(0).type), *(pa.array(c, f.type) for c, f in zip(zip(*results), list(schema)[1:]))], schema=schema)
 
@@ -293,5 +308,5 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from its text; every row stays."""
     cut = cut_repeats(docs, id_col, text_col)
-    text = F.when(F.col("n_removed") == 0, F.col(f"row.{text_col}")).otherwise(F.col("kept"))
+    text = F.when(~F.col(f"row.{NO_TEXT}"), F.col("kept"))
     return cut.select(*(text.alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
