@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import link_components
-from .staging import shared_folder, stage
+from .staging import shared_folder, stage, stage_bucketed
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -134,7 +134,8 @@ def _text_labels(docs: DataFrame, text_col: str) -> DataFrame:
     members = stage(sketches.select("sketch", "node").join(weight, "node")
                     .select("sketch", "node", F.struct("weight", "node").alias("rank")), "sketch-members")
     texts = nodes.groupBy("node").agg(F.first("text").alias("text"))
-    texts = stage(texts.join(members.select("node").distinct(), "node", "left_semi"), "candidate-texts")
+    # Each round joins these twice by node; bucketed, they are not shuffled again.
+    texts = stage_bucketed(texts.join(members.select("node").distinct(), "node", "left_semi"), "node")
 
     links = labels = None
     pool = members.select("sketch", "node", "rank", F.col("node").alias("label"), F.lit(False).alias("done"))

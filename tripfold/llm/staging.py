@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import tempfile
 import uuid
 
@@ -27,3 +28,17 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stage_bucketed(df: DataFrame, key: str) -> DataFrame:
+    """Like :func:`stage`, but bucketed by ``key``, so that later joins on it
+    do not shuffle this table."""
+    spark = df.sparkSession
+    name = f"bucketed_{secrets.token_hex(8)}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.write.bucketBy(buckets, key).option("path", f"{shared_folder(spark)}/{name}").option("compression", "zstd")
+     .format("parquet").saveAsTable(name))
+    table = spark.table(name)
+    table.schema  # resolved: the files stay readable when the catalogue entry goes
+    spark.sql(f"DROP TABLE {name}")
+    return table

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from .induced_sort import descending_suffixes
-from .staging import shared_folder, stage
+from .staging import stage, stage_bucketed
 
 LENGTH, GRAM = 50, 20
 #: Bytes of text per block (beyond one document), per group of anchors, and per suffix shard.
@@ -115,7 +115,6 @@ def _groups(total: int, size: int) -> int:
 
 def _packed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Blocks (block, text, bounds, ids, rows), written as a bucketed table."""
-    spark = docs.sparkSession
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     source = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"),
                          F.struct(F.col(text_col).isNull().alias(NO_TEXT), *(c for c in docs.columns if c != text_col)).alias("row"))
@@ -136,14 +135,7 @@ def _packed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     pa.array([bounds.tobytes()]), pa.array([ids.tobytes()]), pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), rows),
                 ], names=["block", "text", "bounds", "ids", "rows"])
 
-    name = f"blocks_{secrets.token_hex(8)}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (source.mapInArrow(packed, kinds).write.bucketBy(buckets, "block").option("path", f"{shared_folder(spark)}/{name}")
-     .option("compression", "zstd").format("parquet").saveAsTable(name))
-    blocks = spark.table(name)
-    blocks.schema  # resolved: the files stay readable when the catalogue entry goes
-    spark.sql(f"DROP TABLE {name}")
-    return blocks
+    return stage_bucketed(source.mapInArrow(packed, kinds), "block")
 
 
 def _send_anchors(groups: int):
