@@ -9,7 +9,7 @@ import pytest
 from tripfold.plans import queries, reports
 from tripfold.plans.keyed import numbered_legs
 from tripfold.profiles import STRICT
-from conftest import data_dir
+from tables import data_dir
 
 SQL_DIR = Path(queries.__file__).resolve().parent.parent / "sql"
 

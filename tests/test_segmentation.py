@@ -18,7 +18,7 @@ from tripfold.operators.segment import (
 )
 from tripfold.plans import keyed
 from tripfold.profiles import AGENCY_PROFILE, STRICT
-from conftest import data_dir, spark_bag
+from tables import data_dir, spark_bag
 
 
 def random_legs(spark, n=4000, seed=11):

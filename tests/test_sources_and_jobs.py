@@ -7,7 +7,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, spark_bag
+from tables import data_dir, spark_bag
 from helpers import booking_row, bookings
 from tripfold.layout import BOOKINGS
 from tripfold.plans import jobs, queries

@@ -108,11 +108,12 @@ def carrier_month_volume(legs: DataFrame, key=KEY) -> DataFrame:
         F.count(F.lit(1)).alias("legs"), F.count_distinct(_key_struct(key)).alias("passengers"))
 
 
-def approx_distinct_passengers(legs: DataFrame, key=KEY, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate per (carrier, month); ``rsd`` is the relative
-    standard deviation of the sketch."""
+def approx_distinct_passengers(legs: DataFrame, key=KEY, lg_size: int = 14) -> DataFrame:
+    """Estimated passengers per (carrier, month); the sketch keeps small groups
+    exactly and errs by about 0.8 % (2 ** (-lg_size / 2)) on large ones."""
+    passenger = F.to_json(_key_struct(key))  # leaves out null parts by name, so they stay distinct
     return carrier_month(legs).groupBy("carrier", "month").agg(
-        F.approx_count_distinct(_key_struct(key), rsd).alias("passengers_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(passenger, lg_size)).alias("passengers_approx"))
 
 
 def client_trip_volume(trips: DataFrame, flights: list[str], key=KEY) -> DataFrame:
