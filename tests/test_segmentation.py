@@ -7,13 +7,12 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tripfold.layout import MissingHeaderColumn
 from tripfold.operators.segment import (
     backward_or_gap,
     day_gap,
     forward_gap,
-    heavy_groups,
     number_trips,
-    number_trips_by_weight,
     number_trips_per_key,
 )
 from tripfold.plans import keyed
@@ -72,34 +71,19 @@ def test_trip_numbers_and_positions_are_dense(spark):
     assert per_key.where("d != m").count() == 0
 
 
-def test_heavy_groups_finds_the_hot_key_and_caps_the_list(spark):
-    legs = random_legs(spark)
-    assert heavy_groups(legs, ["pax", "ref"], 300, 10) == [("HOT", "G0")]
-    assert heavy_groups(legs, ["pax", "ref"], 1, 3) is None
-    assert heavy_groups(legs, ["pax", "ref"], 10**6, 3) == []
-
-
-@pytest.mark.parametrize("min_rows", [300, 50])
-def test_by_weight_equals_per_key(spark, min_rows):
-    legs = random_legs(spark)
-    key = ["pax", "ref"]
-    heavy = heavy_groups(legs, key, min_rows, 100)
-    assert heavy
-    breaks = backward_or_gap(36)
-    order = ["slot", "departure"]
-    buckets = [F.col("slot"), F.to_date("departure")]
-    a = number_trips_by_weight(legs, key, order, "departure", buckets, breaks, ("destination",), heavy)
-    b = number_trips_per_key(legs, key, order, "departure", breaks, ("destination",))
-    assert a.columns == b.columns
-    assert spark_bag(a) == spark_bag(b)
-
-
 @pytest.mark.parametrize("profile", [STRICT, AGENCY_PROFILE], ids=lambda p: p.name)
-def test_keyed_trips_same_for_every_strategy(spark, profile):
+def test_keyed_trips_equal_single_window_numbering(spark, profile):
     name = "bookings" if profile is STRICT else "agency_bookings"
     src = spark.read.parquet(f"{data_dir('sf0.01')}/{name}.parquet")
-    assert keyed.find_heavy_keys(src, profile, 3)
-    expected = spark_bag(keyed.keyed_trips(src, profile, strategy="per_key"))
-    # A tiny threshold sends the larger passenger keys through the bucketed path.
-    assert spark_bag(keyed.keyed_trips(src, profile, heavy_rows=3)) == expected
-    assert spark_bag(keyed.keyed_trips(src, profile)) == expected
+    legs = keyed.dedupe_legs(keyed.clean_legs(src, profile), profile)
+    order = ["slot", "departure"] if profile is STRICT else ["departure", "slot"]
+    breaks = backward_or_gap(36) if profile is STRICT else forward_gap(36)
+    numbered = number_trips_per_key(legs, list(profile.layout.key), order, "departure", breaks, ("destination",))
+    assert spark_bag(keyed.keyed_trips(src, profile)) == spark_bag(keyed.trips_from_numbered(numbered, profile))
+
+
+def test_missing_header_column_stops_the_job(spark):
+    src = spark.read.parquet(f"{data_dir('sf0.001')}/bookings.parquet")
+    with pytest.raises(MissingHeaderColumn):
+        keyed.keyed_trips(src.drop("PaxName"), STRICT)
+    assert keyed.keyed_trips(src.drop("FlightNumber7", "DepartureDateLocal7", "Airport8"), STRICT).count() > 0

@@ -11,8 +11,11 @@ from tables import data_dir, spark_bag
 from helpers import booking_row, bookings
 from tripfold.layout import BOOKINGS
 from tripfold.plans import jobs, queries
+from tripfold.plans.booking_scope import booking_days_trips
 from tripfold.plans.keyed import keyed_trips
+from tripfold.plans.row_scope import row_days_trips, row_elapsed_trips
 from tripfold.profiles import STRICT
+from tripfold.sources.catalog import restore_table
 from tripfold.sources.csv_folder import ingest_csv_folder, read_booking_folder, table_name_for
 from tripfold.sources.excel import read_excel_folder
 from tripfold.sources.uploads import parse_upload_lines, validate_upload_lines
@@ -154,3 +157,40 @@ def test_rejected_legs_account_for_every_filled_slot(spark):
     assert rejected.count() + kept == filled
     reasons = {r.reason for r in rejected.select("reason").distinct().collect()}
     assert reasons <= {"no_flight", "bad_departure", "out_of_years", "placeholder", "duplicate_departure"}
+
+
+def test_swap_survives_leftovers_and_half_done_swaps(spark, scratch):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS swap_t LOCATION '{scratch}/wh'")
+    bookings(spark, [booking_row([("TK1", "2021-03-10 10:00:00")])]).createOrReplaceTempView("swap_src")
+    os.makedirs(f"{scratch}/wh/trips__staged/_temporary/0")  # as a killed write leaves it
+    assert jobs.run_trips_strict_restartable(spark, "swap_src", "swap_t.trips").final_rows == 1
+    spark.sql("ALTER TABLE swap_t.trips RENAME TO swap_t.trips__previous")  # stopped between the renames
+    restore_table(spark, "swap_t.trips")
+    assert spark.table("swap_t.trips").count() == 1
+    assert jobs.run_trips_strict_restartable(spark, "swap_src", "swap_t.trips").final_rows == 1
+    assert [t.name for t in spark.catalog.listTables("swap_t") if not t.isTemporary] == ["trips"]
+
+
+def test_repeated_upsert_changes_nothing(spark, scratch):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS upsert_t LOCATION '{scratch}/wh'")
+    first = bookings(spark, [booking_row([("TK1", "2021-03-10 10:00:00")]), booking_row([("TK5", "2021-03-10 10:00:00")], pax="B")])
+    delivery = bookings(spark, [booking_row([("TK2", "2021-05-10 10:00:00")])] * 2)
+    first.write.saveAsTable("upsert_t.src")
+    keyed_trips(first, STRICT).write.saveAsTable("upsert_t.trips")
+    seen = []
+    for _ in range(2):
+        jobs.run_upsert(spark, "upsert_t.trips", "upsert_t.src", delivery)
+        seen.append((spark_bag(spark.table("upsert_t.trips")), spark_bag(spark.table("upsert_t.src"))))
+    assert seen[0] == seen[1] and sum(seen[0][0].values()) == 3 and sum(seen[0][1].values()) == 4
+
+
+@pytest.mark.parametrize("build", [row_days_trips, row_elapsed_trips, booking_days_trips])
+def test_scoped_jobs_replace_their_target(spark, scratch, build):
+    db = f"scoped_{build.__name__}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/wh'")
+    source = spark.read.parquet(os.path.join(data_dir("sf0.001"), "bookings.parquet"))
+    source.createOrReplaceTempView("scoped_src")
+    for _ in range(2):  # the second run replaces the first one's table
+        report = jobs.run_scoped_job(spark, build, "scoped_src", f"{db}.trips")
+    assert report.source_rows == source.count() and report.final_rows == report.added_rows
+    assert spark_bag(spark.table(f"{db}.trips")) == spark_bag(build(source))

@@ -82,3 +82,14 @@ AGENCY = Layout(
 )
 
 LAYOUTS = {layout.name: layout for layout in (BOOKINGS, BOOKING_EXPORT, AGENCY)}
+
+
+class MissingHeaderColumn(ValueError):
+    """A source lacks a header column that the job needs."""
+
+
+def require_header(df, layout: Layout) -> None:
+    """Stop before a job runs on a source without all of its header columns."""
+    missing = [c for c in layout.header if c not in df.columns]
+    if missing:
+        raise MissingHeaderColumn(f"{layout.name}: missing header columns {missing}")

@@ -17,13 +17,8 @@ summaries meet, and their number is bounded by the bucket grid (7 slots x the
 days of the year window), not by the data volume.
 
 :func:`number_trips_per_key` is the textbook single-window form: one task
-sorts a whole group.  It is exact too, about twice as fast when no group is
-large, and the brute-force reference for tests.
-
-:func:`number_trips_by_weight` combines the two: groups found heavy by
-:func:`heavy_groups` (a partial count over the key columns) take the
-bucketed path, all others the single-window path, so the common case pays no
-bucket summaries and a hot group still never sits in one task.
+sorts a whole group.  It suits groups of a known small size, and is the
+brute-force reference for tests.
 """
 
 from __future__ import annotations
@@ -32,7 +27,6 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 BreakRule = Callable[[Column, Column], Column]
 
@@ -121,44 +115,6 @@ def number_trips_per_key(legs: DataFrame, key: list[str], order: list[str], ts:
     return x.select(*legs.columns, "trip_no", "seq", *[f"prev_{c}" for c in carry])
 
 
-def heavy_groups(rows: DataFrame, key: list[str], min_rows: int,
-                 max_groups: int) -> list[tuple] | None:
-    """Key values that occur in more than ``min_rows`` rows (NULL is a value).
-
-    Only the key columns are read and the count combines map-side.  At most
-    ``max_groups + 1`` values reach the driver; ``None`` means more than
-    ``max_groups`` groups qualify, and callers then treat every group as heavy.
-    """
-    found = (rows.groupBy(*key).count().where(F.col("count") > min_rows)
-                 .select(*key).limit(max_groups + 1).collect())
-    if len(found) > max_groups:
-        return None
-    return [tuple(r) for r in found]
-
-
-def number_trips_by_weight(legs: DataFrame, key: list[str], order: list[str], ts: str,
-                           buckets: list[Column], breaks: BreakRule,
-                           carry: tuple[str, ...] = (),
-                           heavy: list[tuple] | None = None) -> DataFrame:
-    """Bucketed numbering for the ``heavy`` key values, single-window numbering
-    for the rest; ``heavy=None`` buckets every group.
-
-    The heavy list is bounded by ``heavy_groups`` and is broadcast; legs are
-    split by a map-side semi/anti join on it (NULL-safe), so the split adds
-    no shuffle.  Output columns and types equal :func:`number_trips`.
-    """
-    if heavy is None:
-        return number_trips(legs, key, order, ts, buckets, breaks, carry)
-    if not heavy:
-        return number_trips_per_key(legs, key, order, ts, breaks, carry)
-    schema = StructType([StructField(f"_heavy_{k}", legs.schema[k].dataType, True) for k in key])
-    hot = F.broadcast(legs.sparkSession.createDataFrame(heavy, schema))
-    match = [legs[k].eqNullSafe(hot[f"_heavy_{k}"]) for k in key]
-    big = number_trips(legs.join(hot, match, "left_semi"), key, order, ts, buckets, breaks, carry)
-    small = number_trips_per_key(legs.join(hot, match, "left_anti"), key, order, ts, breaks, carry)
-    return big.unionByName(small.select(*big.columns))
-
-
 # Break rules -------------------------------------------------------------
 
 def backward_or_gap(hours: int) -> BreakRule:

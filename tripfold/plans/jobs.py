@@ -8,6 +8,7 @@ row counts the jobs print.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from tripfold.sources.catalog import (
     append_rows,
     create_table_as,
     path_exists,
+    restore_table,
     swap_in_table,
     write_parquet,
     write_trip_table,
@@ -42,6 +44,14 @@ def run_keyed_job(spark: SparkSession, profile: KeyedProfile, source_table: str,
     return write_trip_table(spark, keyed_trips(source, profile, layout), target, source)
 
 
+def run_scoped_job(spark: SparkSession, build: Callable[[DataFrame], DataFrame], source_table: str,
+                   target: str) -> WriteReport:
+    """Replace ``target`` with the trips that ``build`` makes of ``source_table``:
+    ``row_days_trips``, ``row_elapsed_trips`` or ``booking_days_trips``."""
+    source = spark.table(source_table)
+    return write_trip_table(spark, build(source), target, source)
+
+
 def run_trips_strict_restartable(spark: SparkSession, source_table: str, target: str) -> WriteReport:
     """Strict job for reruns: the result is built completely beside the target
     and swapped in only when whole, so a stopped run leaves either the old
@@ -160,9 +170,14 @@ def run_upsert(spark: SparkSession, trips_table: str, source_table: str,
                delivery: DataFrame) -> UpsertReport:
     """Merge ``delivery`` into ``trips_table`` by passenger key and add its rows
     to ``source_table``.  The new trip table is built beside the old one and
-    swapped in; applying the same delivery again changes no trip."""
+    swapped in.  Rows that the source already holds are not added again, so a
+    repeated or restarted delivery changes neither table."""
+    restore_table(spark, trips_table)
     merged = upsert_keyed_trips(spark.table(trips_table), spark.table(source_table), delivery)
     keys = delivery.select(_key(BOOKINGS)).distinct().count()
     report = swap_in_table(spark, merged, trips_table)
-    append_rows(delivery.select(*BOOKINGS.columns), source_table)
+    rows, touched = delivery.select(*BOOKINGS.columns), delivery.select(_key(BOOKINGS)).distinct()
+    source = spark.table(source_table).select(*BOOKINGS.columns)
+    known = source.join(touched, F.struct(*[source[k] for k in BOOKINGS.key]) == touched["_k"], "left_semi")
+    append_rows(rows.exceptAll(known), source_table)
     return UpsertReport(keys, report.added_rows)

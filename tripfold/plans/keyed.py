@@ -7,13 +7,9 @@ Plan shape (one scan of the source):
          -> trip numbering                           [see operators.segment]
          -> one wide row per trip                   [aggregate, map-side combine]
 
-Trip numbering first counts source rows per passenger key (key columns only,
-combined map-side).  Keys above ``HEAVY_ROWS`` rows - a placeholder passenger,
-a test account - are numbered in (key, bucket) tasks; every other key in one
-window task, which is the cheaper plan.  Each shuffle is therefore keyed by
-something finer than the passenger key, reduces its input before it moves, or
-holds a key of bounded size, so a key that holds a large share of all rows is
-spread over many tasks.
+Legs are numbered in (key, bucket) tasks.  Each shuffle is therefore keyed by
+something finer than the passenger key, or reduces its input before it moves,
+so a key that holds a large share of all rows is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -29,28 +25,18 @@ from tripfold.functions.flights import (
     normalize_flight,
     normalize_spaced_flight,
 )
-from tripfold.layout import BOOKINGS, Layout
+from tripfold.layout import BOOKINGS, Layout, require_header
 from tripfold.operators.dedupe import first_per_group
 from tripfold.operators.reshape import departure_type, pivot_trips
 from tripfold.operators.segment import (
     backward_or_gap,
     forward_gap,
-    heavy_groups,
     number_trips,
-    number_trips_by_weight,
-    number_trips_per_key,
 )
 from tripfold.profiles import KeyedProfile
 
 LEG_COLUMNS = ["slot", "flight", "departure", "origin", "destination"]
 
-# Source rows of one passenger key above which its legs are numbered in
-# (key, bucket) tasks.  One row yields at most 7 legs, so a single-window task
-# sorts at most 700k legs (a few hundred MB).
-HEAVY_ROWS = 100_000
-# Heavy keys are broadcast as a list; past this many, every key is bucketed.
-MAX_HEAVY_KEYS = 10_000
-
 
 def clean_flight(profile: KeyedProfile, raw):
     if profile.flight_rule == "normalize":
@@ -76,7 +62,8 @@ def clean_legs(df: DataFrame, profile: KeyedProfile, layout: Layout | None = Non
 
     Columns: header, slot, cleaned flight, departure (timestamp_ntz), origin,
     destination.  ``layout`` defaults to the profile's (pass a shorter one for
-    a short export); ``extra`` source columns are carried along.
+    a short export); ``extra`` source columns are carried along.  Slots that
+    the source lacks are empty; a missing header column stops the job.
 
     Cleaning happens inside the structs the slot generator emits, so the
     regex and the parse run once per slot and the filters apply to generated
@@ -84,6 +71,7 @@ def clean_legs(df: DataFrame, profile: KeyedProfile, layout: Layout | None = Non
     expressions).  A flight that is NULL or only spaces cleans to NULL or ''.
     """
     layout = layout or profile.layout
+    require_header(df, layout)
     dep_type = departure_type(df, layout)
 
     def maybe(name: str, dtype: str = "string"):
@@ -128,55 +116,25 @@ def _breaks(profile: KeyedProfile):
     return forward_gap(profile.gap_hours)
 
 
-def find_heavy_keys(df: DataFrame, profile: KeyedProfile,
-                    heavy_rows: int = HEAVY_ROWS) -> list[tuple] | None:
-    """Passenger keys with more than ``heavy_rows`` source rows (see
-    ``operators.segment.heavy_groups``); ``None`` when there are too many to list
-    or the source lacks a key column."""
-    key = list(profile.layout.key)
-    if any(k not in df.columns for k in key):
-        return None
-    return heavy_groups(df.select(*key), key, heavy_rows, MAX_HEAVY_KEYS)
-
+def number_legs(deduped: DataFrame, profile: KeyedProfile,
+                carry: tuple[str, ...] = ("destination",)) -> DataFrame:
+    """Add ``trip_no``, ``seq`` and ``prev_departure`` / ``prev_<carry>``."""
+    order, buckets = _order(profile)
+    return number_trips(deduped, list(profile.layout.key), order, "departure", buckets,
+                        _breaks(profile), carry)
 
-def number_legs(deduped: DataFrame, profile: KeyedProfile, strategy: str = "bucketed",
-                carry: tuple[str, ...] = ("destination",),
-                heavy: list[tuple] | None = None) -> DataFrame:
-    """Add ``trip_no``, ``seq`` and ``prev_departure`` / ``prev_<carry>``.
 
-    ``strategy``: ``bucketed`` (every key in (key, bucket) tasks), ``per_key``
-    (one window task per key) or ``by_weight`` (bucketed for the ``heavy``
-    keys only; ``heavy=None`` buckets every key)."""
-    key = list(profile.layout.key)
-    order, buckets = _order(profile)
-    if strategy == "by_weight":
-        return number_trips_by_weight(deduped, key, order, "departure", buckets,
-                                      _breaks(profile), carry, heavy)
-    if strategy == "bucketed":
-        return number_trips(deduped, key, order, "departure", buckets, _breaks(profile), carry)
-    if strategy == "per_key":
-        return number_trips_per_key(deduped, key, order, "departure", _breaks(profile), carry)
-    raise ValueError(f"unknown strategy {strategy!r}")
-
-
-def numbered_legs(df: DataFrame, profile: KeyedProfile, layout: Layout | None = None,
-                  strategy: str = "by_weight", heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+def numbered_legs(df: DataFrame, profile: KeyedProfile, layout: Layout | None = None) -> DataFrame:
     """Every kept leg with trip number and position (nothing lost to the cap),
-    plus the previous leg's departure and destination in the job's order.
-
-    With ``by_weight`` (the default) the heavy keys are found by a separate,
-    key-columns-only count of ``df`` before the plan is built."""
-    heavy = find_heavy_keys(df, profile, heavy_rows) if strategy == "by_weight" else None
-    return number_legs(dedupe_legs(clean_legs(df, profile, layout), profile), profile, strategy,
-                       heavy=heavy)
+    plus the previous leg's departure and destination in the job's order."""
+    return number_legs(dedupe_legs(clean_legs(df, profile, layout), profile), profile)
 
 
-def numbered_legs_report(df: DataFrame, profile: KeyedProfile, layout: Layout | None = None,
-                         strategy: str = "by_weight") -> DataFrame:
+def numbered_legs_report(df: DataFrame, profile: KeyedProfile, layout: Layout | None = None) -> DataFrame:
     """Public long form: key, leg, the kept leg's own header values, trip_no, seq."""
     lay = profile.layout
     header = [c for c in lay.non_key_header if c != profile.ticket_column]
-    return numbered_legs(df, profile, layout, strategy).select(
+    return numbered_legs(df, profile, layout).select(
         *lay.key, *header, *LEG_COLUMNS, "trip_no", "seq")
 
 
@@ -191,13 +149,11 @@ def trips_from_numbered(numbered: DataFrame, profile: KeyedProfile,
                        layout.slots, "timestamp_ntz", null_columns=tuple(c for c in nulls if c))
 
 
-def keyed_trips(df: DataFrame, profile: KeyedProfile, layout: Layout | None = None,
-                strategy: str = "by_weight", heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+def keyed_trips(df: DataFrame, profile: KeyedProfile, layout: Layout | None = None) -> DataFrame:
     """The keyed trip job: wide booking rows -> one row per trip per passenger.
 
     ``layout`` is the source's layout (e.g. the 5-slot export); the output
     always uses the profile's full layout.
     """
     out = BOOKINGS if profile.layout.name == "bookings" else profile.layout
-    return trips_from_numbered(numbered_legs(df, profile, layout, strategy, heavy_rows),
-                               profile, out)
+    return trips_from_numbered(numbered_legs(df, profile, layout), profile, out)

@@ -17,10 +17,9 @@ from tripfold.functions.flights import (
     normalize_flight,
 )
 from tripfold.functions.sql import register_sql_functions
-from tripfold.layout import AGENCY, BOOKINGS, Layout
+from tripfold.layout import AGENCY, BOOKINGS, Layout, require_header
 from tripfold.operators.reshape import departure_type, unpivot_slots
 from tripfold.profiles import AGENCY_YEARS, STRICT, STRICT_YEARS
-from tripfold.sources.catalog import spread_scan
 
 
 def raw_cells(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -107,7 +106,7 @@ def rejected_legs_strict(df: DataFrame, layout: Layout = BOOKINGS) -> DataFrame:
     and joined back, never by a per-group window.
     """
     dep_type = departure_type(df, layout)
-    slots = unpivot_slots(spread_scan(with_row_identity(df)), layout, extra=("_row",))
+    slots = unpivot_slots(with_row_identity(df), layout, extra=("_row",))
     flight = normalize_flight("flight")
     parsed = parse_departure(F.col("departure_text"), dep_type, years=None)
     reason = (F.when(~is_filled("flight"), "no_flight")
@@ -186,17 +185,11 @@ def schema_findings(df: DataFrame, layout: Layout, optional: tuple[str, ...] = (
     return out
 
 
-class MissingHeaderColumn(ValueError):
-    pass
-
-
 def check_source(df: DataFrame, layout: Layout, optional: tuple[str, ...] = ()) -> list[tuple]:
     """Validate a source before a job runs: a missing header column stops the
     job (raises); absent slot columns are accepted."""
     findings = schema_findings(df, layout, optional)
-    missing = [c for c, s, _ in findings if s == "missing" and c in layout.header]
-    if missing:
-        raise MissingHeaderColumn(f"{layout.name}: missing header columns {missing}")
+    require_header(df, layout)
     return findings
 
 

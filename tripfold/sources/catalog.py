@@ -7,6 +7,7 @@ looks complete.  Tables are always written by column name.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -35,26 +36,10 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan arrives in fewer
-    splits than there are cores.
-
-    Parquet splits at row-group boundaries, so a file written as one large row
-    group is read by one task, and every map-side step after it (slot
-    generation, cleaning, partial aggregation) would run in that task.  Inputs
-    of real size arrive in many splits and pass unchanged; only the planned
-    split count is looked at, nothing is executed.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def register_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Expose ``<data_dir>/<name>.parquet`` as table ``name`` (spread by
-    :func:`spread_scan`) and read it by name."""
-    spread_scan(spark.read.parquet(source_path(data_dir, name))).createOrReplaceTempView(name)
+    """Expose ``<data_dir>/<name>.parquet`` as table ``name`` and
+    read it by name."""
+    spark.read.parquet(source_path(data_dir, name)).createOrReplaceTempView(name)
     return spark.table(name)
 
 
@@ -117,14 +102,26 @@ def write_trip_table(spark: SparkSession, trips: DataFrame, target: str,
     return WriteReport(target, src, added, final)
 
 
+def restore_table(spark: SparkSession, target: str) -> None:
+    """Put the previous version of ``target`` back if a swap stopped half-way."""
+    if not spark.catalog.tableExists(target) and spark.catalog.tableExists(f"{target}__previous"):
+        spark.sql(f"ALTER TABLE {target}__previous RENAME TO {target}")
+
+
 def swap_in_table(spark: SparkSession, df: DataFrame, target: str) -> WriteReport:
-    """Build ``df`` completely as ``<target>__staged`` and only then put it in
-    place of ``target``: readers see the old table or the complete new one,
-    never a partial result.  Rerunning after a stop simply rebuilds the stage."""
-    staged = f"{target}__staged"
+    """Build ``df`` completely in a new table and only then put it in place of
+    ``target``, in two renames.  A run that stops before the renames leaves the
+    old table; one that stops between them leaves it as ``<target>__previous``,
+    which :func:`restore_table` and the next run put back.  Each run stages
+    under a name of its own, so leftovers of a stopped run are never in the way."""
+    restore_table(spark, target)
+    staged = f"{target}__staged_{uuid.uuid4().hex[:12]}"
     added = create_table_as(df, staged)
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
+    if spark.catalog.tableExists(target):
+        spark.sql(f"DROP TABLE IF EXISTS {target}__previous")
+        spark.sql(f"ALTER TABLE {target} RENAME TO {target}__previous")
     spark.sql(f"ALTER TABLE {staged} RENAME TO {target}")
+    spark.sql(f"DROP TABLE IF EXISTS {target}__previous")
     return WriteReport(target, None, added, spark.table(target).count())
 
 

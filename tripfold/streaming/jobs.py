@@ -13,7 +13,7 @@ from tripfold.plans.reports import routes
 from tripfold.plans.row_scope import row_days_trips
 from tripfold.profiles import AGENCY_PROFILE, STRICT
 from tripfold.sources.catalog import source_file_name
-from tripfold.sources.uploads import delimiter_of, field_count, parse_lines
+from tripfold.sources.uploads import delimiter_of, parse_lines
 from tripfold.streaming.store import key_bucket, latest_per_key, latest_value, read_all, write_batch
 
 
@@ -52,23 +52,22 @@ def start_booking_files(spark: SparkSession, folder: str, raw: str, checkpoint:
     """CSV files landing in ``folder`` -> one raw table of the 28 text columns
     plus ``file_name``.  The file source records processed files in the
     checkpoint; a file is always read whole within one micro-batch, so its
-    header line (and with it the delimiter) is in the same batch."""
+    first line, the header that tells the delimiter, is in the same batch.
+    Every other line gives one row: missing fields are NULL, surplus ones go."""
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.load(folder).select(F.col("value").alias("line"),
-                                       source_file_name().alias("file_name"))
-    headers = {",".join(BOOKINGS.columns), ";".join(BOOKINGS.columns)}
+    lines = reader.load(folder).select(F.col("value").alias("line"), source_file_name().alias("file_name"),
+                                       F.col("_metadata.file_block_start").alias("_block"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        is_header = F.col("line").isin(*headers)
-        delims = (batch.where(is_header).select(F.col("file_name").alias("_f"),
-                                                delimiter_of(F.col("line")).alias("delimiter"))
-                       .dropDuplicates(["_f"]))
-        data = batch.where(~is_header).join(delims, batch["file_name"] == delims["_f"])
-        expected = len(BOOKINGS.columns)
-        data = data.where(F.coalesce(field_count(F.col("line"), F.col("delimiter")) == expected,
-                                     F.lit(False)))
+        # Lines are numbered in file order inside a split, so a file's header is
+        # the lowest of its first split.
+        placed = batch.withColumn("_at", F.monotonically_increasing_id())
+        heads = (placed.where("_block = 0").groupBy(F.col("file_name").alias("_f"))
+                       .agg(F.min(F.struct("_at", "line")).alias("_head")))
+        data = (placed.join(heads, placed["file_name"] == heads["_f"]).where(F.col("_at") != F.col("_head._at"))
+                      .withColumn("delimiter", delimiter_of(F.col("_head.line"))))
         write_batch(parse_lines(data, BOOKINGS.columns), raw, batch_id)
 
     return (lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).start())
