@@ -6,7 +6,7 @@ import random
 import numpy as np
 
 from tripfold.llm.induced_sort import descending_suffixes
-from tripfold.llm.order_minhash import drop_near_duplicates, near_duplicate_classes, similarity
+from tripfold.llm.order_minhash import COUNTERS, drop_near_duplicates, near_duplicate_classes, rarest_of, shingles_of, similarity
 from tripfold.llm.suffix_dedup import LENGTH, cut_repeats, without_repeats
 
 LAST = 2**63 - 1
@@ -111,3 +111,22 @@ def test_similarity_depends_on_order():
     assert similarity(a, a[:90]) == 0.9
     assert similarity(a, a[50:] + a[:50]) < 0.8
     assert similarity(a, []) == 0.0
+
+
+def test_rare_keys_join_every_similar_pair():
+    rng = random.Random(5)
+    quoted = [f"q{i}" for i in range(60)]
+    counts = np.random.default_rng(5).integers(0, 9, COUNTERS).astype(np.uint32)
+    similar = 0
+    for _ in range(1500):
+        a = quoted[:rng.randint(1, 60)] + [f"w{rng.randint(0, 30)}" for _ in range(rng.randint(0, 60))]
+        cut = rng.randint(0, 12)
+        b = a[cut:] + [f"x{rng.randint(0, 9)}" for _ in range(rng.randint(0, 6))]
+        a, b = " ".join(a), " ".join(b)
+        if similarity(shingles_of(a).tolist(), shingles_of(b).tolist()) >= 0.8:
+            similar += 1
+            keys, others = set(rarest_of(a, counts)), set(rarest_of(b, counts))
+            filed = {k | 1 for k in keys | others if k % 2 == 0}
+            assert filed & {k | 1 for k in keys} & {k | 1 for k in others}
+    assert similar > 300
+    assert rarest_of(None, counts) == rarest_of("", counts) == []

@@ -6,17 +6,22 @@ under one hash function and keeps them in text order, so texts share it when
 they agree in content and in order.  Texts that share a sketch are aligned
 with the most connected text of their bucket, and linked if aligned shingles
 are at least 0.8 of all their shingles.
+
+A passage that many texts quote puts texts into one bucket that are not alike.
+Buckets that one alignment per text does not settle are therefore dealt anew,
+by the rarest shingles of each text: two texts at 0.8 always share one of the
+rarest fifth, whatever the order of rarity, while mere quotations do not count.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import link_components
@@ -26,6 +31,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Sketches per text and shingles per sketch: a pair at 0.8 misses all sketches about once in 100,000 times.
 SKETCHES, KEPT = 16, 3
+#: Counters for the rarity of shingles, 4 MB whatever the input's size.
+COUNTERS = 1 << 20
 SEEDS = np.random.default_rng(20).integers(1, 2**63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -46,11 +53,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def sketches_of(text: str | None) -> list[int]:
-    """The text's order MinHash sketches; none for a text without words."""
+def labelled_shingles(text: str | None) -> np.ndarray:
+    """The text's shingles in order, each mixed with how often it occurred before."""
     shingles = shingles_of(text or "")
     if not len(shingles):
-        return []
+        return shingles
     order = np.argsort(shingles, kind="stable")
     ranked = shingles[order]
     first = np.append(True, ranked[1:] != ranked[:-1])
@@ -58,6 +65,14 @@ def sketches_of(text: str | None) -> list[int]:
         place = np.arange(len(ranked))
         shingles = shingles.copy()
         shingles[order] += _mixed((place - np.maximum.accumulate(np.where(first, place, 0))).astype(np.uint64))
+    return shingles
+
+
+def sketches_of(text: str | None) -> list[int]:
+    """The text's order MinHash sketches; none for a text without words."""
+    shingles = labelled_shingles(text)
+    if not len(shingles):
+        return []
     kept = min(KEPT, len(shingles))
     hashed = _mixed(shingles[None, :] * SEEDS[:, None])
     least = np.argpartition(hashed, kept - 1, axis=1)[:, :kept] if kept < len(shingles) else np.tile(np.arange(kept), (SKETCHES, 1))
@@ -68,6 +83,39 @@ def sketches_of(text: str | None) -> list[int]:
     return sketch.astype(np.int64).tolist()
 
 
+def rarest_of(text: str | None, counts: np.ndarray) -> list[int]:
+    """Keys from the text's labelled shingles, rarest first by ``counts``.
+
+    Of two texts at ``SIMILARITY``, take the first shingle in that order which
+    both hold: all they share is at or after it.  That bounds its place in
+    either text and the lengths that the other one can have.  So the shorter
+    text files the shingle under its own length class (an even key), and the
+    longer one looks it up under all classes still possible (odd keys); the
+    keys of a pair agree but for the last bit.
+    """
+    shingles = labelled_shingles(text)
+    n = len(shingles)
+    if not n:
+        return []
+    shingles = shingles[np.lexsort((shingles, counts[shingles % np.uint64(COUNTERS)]))]
+    left = n - np.arange(n)  # shingles from this place on
+    longest = np.minimum(n, np.floor(left * (1 + SIMILARITY) / SIMILARITY - n + 1e-6))
+    shortest = np.ceil(SIMILARITY * n - 1e-6)
+
+    def key(at: np.ndarray, length_class: int, last_bit: int) -> np.ndarray:
+        return _mixed(shingles[at] + np.full(1, length_class, np.uint64) * np.uint64(0x9E3779B97F4A7C15)) & ~np.uint64(1) | np.uint64(last_bit)
+
+    keys = [key(longest >= n, _length_class(n), 0)]
+    reach = _length_class(np.maximum(longest, 1))
+    for length_class in range(int(_length_class(shortest)), int(_length_class(n)) + 1):
+        keys.append(key((longest >= shortest) & (reach >= length_class), length_class, 1))
+    return np.concatenate(keys).astype(np.int64).tolist()
+
+
+def _length_class(n):
+    return np.floor(np.log(n) / np.log(1.1)).astype(np.int64)
+
+
 def aligned(a: list[int], b: list[int], band: int) -> int:
     """Length of the longest common subsequence within ``band`` of the diagonal."""
     places = defaultdict(list)
@@ -99,12 +147,49 @@ def similarity(a: list[int], b: list[int]) -> float:
     return common / (total - common)
 
 
-def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, 256):
-            part = batch.slice(start, 256)
-            rows = [sketches_of(t.as_py()) for t in part.column(1)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(rows, pa.list_(pa.int64()))], names=["node", "sketches"])
+def _keyed(nodes: DataFrame, keys_of: Callable[[str], list[int]]) -> DataFrame:
+    """(sketch, node) for the keys that ``keys_of`` finds in each text."""
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                rows = [keys_of(t.as_py()) for t in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(rows, pa.list_(pa.int64()))], names=["node", "sketches"])
+
+    keys = nodes.select("node", "text").mapInArrow(keyed, "node binary, sketches array<bigint>")
+    return keys.select("node", F.explode("sketches").alias("sketch"))
+
+
+def _shingle_counts(nodes: DataFrame) -> np.ndarray:
+    """How many labelled shingles of all texts fall on each counter."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(counts, labelled_shingles(text.as_py()) % np.uint64(COUNTERS), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["counter", "n"])
+
+    sums = nodes.select("text").mapInArrow(counted, "counter int, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[sums["counter"].to_numpy()] = sums["n"].to_numpy()
+    return np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
+
+
+def _dealt_by_rarity(pool: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members of unsettled buckets, in buckets of one rare shingle and length class each.
+
+    Members that only look for shorter texts there need not lead: they start as done.
+    """
+    members = stage(pool.groupBy("node").agg(F.first("rank").alias("rank"), F.first("label").alias("label")), "unsettled")
+    unsettled = texts.join(members.select("node"), "node", "left_semi")
+    counts = pool.sparkSession.sparkContext.broadcast(_shingle_counts(unsettled))
+    keys = stage(_keyed(unsettled, lambda text: rarest_of(text, counts.value)), "rare-shingles")
+    keys = (keys.groupBy("node", F.shiftright("sketch", 1).alias("sketch"))
+            .agg((F.min(F.col("sketch").bitwiseAND(F.lit(1))) == 1).alias("done")))
+    shared = keys.groupBy("sketch").agg(F.count("*").alias("size"), F.min("done").alias("all")).where("size > 1 and not all").select("sketch")
+    return stage(keys.join(shared, "sketch", "left_semi").join(members, "node")
+                 .select("sketch", "node", "rank", "label", "done"), "open-buckets")
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,9 +209,7 @@ def _text_labels(docs: DataFrame, text_col: str) -> DataFrame:
     digest, a label the smallest one of its class."""
     shared_folder(docs.sparkSession)
     nodes = docs.select(F.unhex(F.md5(F.col(text_col).cast("string"))).alias("node"), F.col(text_col).cast("string").alias("text")).where("text is not null")
-    sketches = (nodes.mapInArrow(_sketched, "node binary, sketches array<bigint>")
-                .select("node", F.explode("sketches").alias("sketch")).distinct())
-    sketches = stage(sketches, "sketches")
+    sketches = stage(_keyed(nodes, sketches_of).distinct(), "sketches")
     sizes = sketches.groupBy("sketch").agg(F.count("*").alias("size")).where("size > 1")
     sketches = sketches.join(sizes, "sketch")
     weight = sketches.groupBy("node").agg(F.sum("size").alias("weight"))
@@ -137,29 +220,32 @@ def _text_labels(docs: DataFrame, text_col: str) -> DataFrame:
     # Each round joins these twice by node; bucketed, they are not shuffled again.
     texts = stage_bucketed(texts.join(members.select("node").distinct(), "node", "left_semi"), "node")
 
-    links = labels = None
+    links, labels, leading = None, None, 1
     pool = members.select("sketch", "node", "rank", F.col("node").alias("label"), F.lit(False).alias("done"))
     while True:
-        leaders = pool.where("not done").groupBy("sketch").agg(F.max(F.struct("rank", "label")).alias("x"))
-        leaders = leaders.select("sketch", F.col("x.rank.node").alias("leader"), F.col("x.label").alias("leader_label"))
+        place = F.row_number().over(Window.partitionBy("sketch").orderBy(F.desc("rank")))
+        leaders = stage(pool.where("not done").withColumn("place", place).where(F.col("place") <= leading)
+                        .select("sketch", F.col("node").alias("leader"), F.col("label").alias("leader_label")), "leaders")
         pairs = pool.join(leaders, "sketch").where("label != leader_label").select("node", "leader").distinct()
         checked = (pairs.join(texts, "node")
                    .join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
                    .select("node", "leader", "text", "leader_text").mapInArrow(_verified, "node binary, leader binary"))
         new = stage(checked.select(F.col("node").alias("a"), F.col("leader").alias("b")), "links")
-        if labels is not None and new.isEmpty():
-            return labels
-        links = new if links is None else links.unionByName(new)
-        labels = stage(link_components(links), "classes")
-        # Buckets whose members are not all joined to a leader so far get another one.
-        relabelled = (pool.join(leaders, "sketch", "left").drop("label").join(labels, "node", "left")
-                      .withColumn("label", F.coalesce("label", "node"))
-                      .join(labels.select(F.col("node").alias("leader"), F.col("label").alias("now")), "leader", "left")
-                      .withColumn("done", F.col("done") | F.coalesce(F.col("label") == F.coalesce("now", "leader"), F.lit(True))))
-        open_ones = relabelled.groupBy("sketch").agg(F.min("done").alias("all")).where("not all").select("sketch")
-        pool = stage(relabelled.select("sketch", "node", "rank", "label", "done").join(open_ones, "sketch", "left_semi"), "open-buckets")
+        if labels is None or not new.isEmpty():
+            links = new if links is None else links.unionByName(new)
+            labels = stage(link_components(links), "classes")
+        # Members in the class of a leader are settled; buckets with others get further leaders.
+        led = (leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+               .select("sketch", F.coalesce("label", "leader").alias("label"), F.lit(True).alias("led")).distinct())
+        relabelled = (pool.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+                      .join(led, ["sketch", "label"], "left").withColumn("done", F.col("done") | F.col("led").isNotNull()))
+        unsettled = relabelled.groupBy("sketch").agg(F.min("done").alias("all")).where("not all").select("sketch")
+        pool = stage(relabelled.select("sketch", "node", "rank", "label", "done").join(unsettled, "sketch", "left_semi"), "open-buckets")
+        if leading == 1 and not pool.isEmpty():
+            pool = _dealt_by_rarity(pool, texts)
         if pool.isEmpty():
             return labels
+        leading *= 8
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
