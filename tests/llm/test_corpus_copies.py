@@ -105,6 +105,30 @@ def test_one_row_of_each_class_stays(spark):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_longer_text_is_linked_by_its_only_similar_one(spark):
+    """Many versions of an article, of which one is similar to a longer text."""
+    rows, expected = [], {}
+    for family in range(3):
+        first, article = len(rows), [f"f{family}w{i}" for i in range(600)]
+
+        def version(*changes: tuple[int, int, str]) -> list[str]:
+            text = list(article)
+            for at, size, name in changes:
+                text[at:at + size] = [f"f{family}{name}{i}" for i in range(size)]
+            return text
+
+        inserts = [(100, 26, "left"), (400, 26, "right")]
+        texts = [version(inserts[i % 2], (200 + 3 * i, 1, f"own{i}n")) for i in range(40)]
+        texts += [version((550, 14, "middle")), article + [f"f{family}more{i}" for i in range(90)]]
+        shingles = [shingles_of(" ".join(text)).tolist() for text in texts]
+        assert [i for i in range(41) if similarity(shingles[i], shingles[41]) >= 0.8] == [40]
+        assert all(similarity(shingles[i], shingles[40]) >= 0.8 for i in range(40))
+        rows += [(first + i, " ".join(text)) for i, text in enumerate(texts)]
+        expected |= {first + i: first for i in range(len(texts))}
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r["id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()} == expected
+
+
 def test_similarity_depends_on_order():
     a = list(range(100))
     assert similarity(a, a) == 1.0

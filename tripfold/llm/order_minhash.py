@@ -11,6 +11,8 @@ A passage that many texts quote puts texts into one bucket that are not alike.
 Buckets that one alignment per text does not settle are therefore dealt anew,
 by the rarest shingles of each text: two texts at 0.8 always share one of the
 rarest fifth, whatever the order of rarity, while mere quotations do not count.
+There members take turns as leaders until every pair that may be similar is
+aligned or known to be of one class.
 """
 
 from __future__ import annotations
@@ -179,17 +181,30 @@ def _shingle_counts(nodes: DataFrame) -> np.ndarray:
 def _dealt_by_rarity(pool: DataFrame, texts: DataFrame) -> DataFrame:
     """The members of unsettled buckets, in buckets of one rare shingle and length class each.
 
-    Members that only look for shorter texts there need not lead: they start as done.
+    Members that only look for shorter texts there are not ``filed``: two of them need no alignment.
     """
     members = stage(pool.groupBy("node").agg(F.first("rank").alias("rank"), F.first("label").alias("label")), "unsettled")
     unsettled = texts.join(members.select("node"), "node", "left_semi")
     counts = pool.sparkSession.sparkContext.broadcast(_shingle_counts(unsettled))
     keys = stage(_keyed(unsettled, lambda text: rarest_of(text, counts.value)), "rare-shingles")
     keys = (keys.groupBy("node", F.shiftright("sketch", 1).alias("sketch"))
-            .agg((F.min(F.col("sketch").bitwiseAND(F.lit(1))) == 1).alias("done")))
-    shared = keys.groupBy("sketch").agg(F.count("*").alias("size"), F.min("done").alias("all")).where("size > 1 and not all").select("sketch")
+            .agg((F.min(F.col("sketch").bitwiseAND(F.lit(1))) == 0).alias("filed")))
+    shared = keys.groupBy("sketch").agg(F.count("*").alias("size"), F.max("filed").alias("any")).where("size > 1 and any").select("sketch")
     return stage(keys.join(shared, "sketch", "left_semi").join(members, "node")
-                 .select("sketch", "node", "rank", "label", "done"), "open-buckets")
+                 .select("sketch", "node", "rank", "label", "filed"), "open-buckets")
+
+
+def _leaders(pool: DataFrame, leading: int) -> DataFrame:
+    """Up to ``leading`` members of each bucket, from its classes in turn.
+
+    Once all classes but one have led, no pair is left, so small classes are
+    through after few leaders, however large the other one is.
+    """
+    best = [F.desc("filed"), F.desc("rank")]
+    own = F.row_number().over(Window.partitionBy("sketch", "label").orderBy(*best))
+    place = F.row_number().over(Window.partitionBy("sketch").orderBy("turn", *best))
+    return (pool.withColumn("turn", own).where(F.col("turn") <= leading).withColumn("place", place).where(F.col("place") <= leading)
+            .select("sketch", F.col("node").alias("leader"), F.col("label").alias("leader_label"), F.col("filed").alias("leader_filed")))
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,12 +236,10 @@ def _text_labels(docs: DataFrame, text_col: str) -> DataFrame:
     texts = stage_bucketed(texts.join(members.select("node").distinct(), "node", "left_semi"), "node")
 
     links, labels, leading = None, None, 1
-    pool = members.select("sketch", "node", "rank", F.col("node").alias("label"), F.lit(False).alias("done"))
+    pool = members.select("sketch", "node", "rank", F.col("node").alias("label"), F.lit(True).alias("filed"))
     while True:
-        place = F.row_number().over(Window.partitionBy("sketch").orderBy(F.desc("rank")))
-        leaders = stage(pool.where("not done").withColumn("place", place).where(F.col("place") <= leading)
-                        .select("sketch", F.col("node").alias("leader"), F.col("label").alias("leader_label")), "leaders")
-        pairs = pool.join(leaders, "sketch").where("label != leader_label").select("node", "leader").distinct()
+        leaders = stage(_leaders(pool, leading), "leaders")
+        pairs = pool.join(leaders, "sketch").where("label != leader_label and (filed or leader_filed)").select("node", "leader").distinct()
         checked = (pairs.join(texts, "node")
                    .join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
                    .select("node", "leader", "text", "leader_text").mapInArrow(_verified, "node binary, leader binary"))
@@ -234,13 +247,12 @@ def _text_labels(docs: DataFrame, text_col: str) -> DataFrame:
         if labels is None or not new.isEmpty():
             links = new if links is None else links.unionByName(new)
             labels = stage(link_components(links), "classes")
-        # Members in the class of a leader are settled; buckets with others get further leaders.
-        led = (leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-               .select("sketch", F.coalesce("label", "leader").alias("label"), F.lit(True).alias("led")).distinct())
-        relabelled = (pool.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-                      .join(led, ["sketch", "label"], "left").withColumn("done", F.col("done") | F.col("led").isNotNull()))
-        unsettled = relabelled.groupBy("sketch").agg(F.min("done").alias("all")).where("not all").select("sketch")
-        pool = stage(relabelled.select("sketch", "node", "rank", "label", "done").join(unsettled, "sketch", "left_semi"), "open-buckets")
+        # Leaders are through with their bucket; it is settled when the others are of one class.
+        rest = (pool.drop("label").join(leaders.select("sketch", F.col("leader").alias("node")), ["sketch", "node"], "left_anti")
+                .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+        unsettled = (rest.groupBy("sketch").agg(F.max("filed").alias("any"), F.min("label").alias("low"), F.max("label").alias("high"))
+                     .where("any and low < high").select("sketch"))
+        pool = stage(rest.select("sketch", "node", "rank", "label", "filed").join(unsettled, "sketch", "left_semi"), "open-buckets")
         if leading == 1 and not pool.isEmpty():
             pool = _dealt_by_rarity(pool, texts)
         if pool.isEmpty():
