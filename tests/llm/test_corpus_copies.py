@@ -4,9 +4,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tripfold.llm.induced_sort import descending_suffixes
 from tripfold.llm.order_minhash import COUNTERS, drop_near_duplicates, near_duplicate_classes, rarest_of, shingles_of, similarity
+from tripfold.llm import suffix_dedup
 from tripfold.llm.suffix_dedup import LENGTH, cut_repeats, without_repeats
 
 LAST = 2**63 - 1
@@ -49,6 +51,30 @@ def test_cut_equals_brute_force(spark):
     assert sum(r[2] for r in found) > 0
 
 
+def test_text_around_a_frequent_phrase_is_dealt_out():
+    rng = np.random.default_rng(7)
+    letters = rng.integers(97, 123, 1 << 20, np.uint8)
+    start, _, value, _ = suffix_dedup.anchors(letters, np.array([0, len(letters)]))
+    phrase = letters[start[value.argmin()] + 30:][:20]  # anchors all strings it stands in
+    docs = rng.integers(97, 123, (30_000, 55), np.uint8)
+    docs[:, 18:38] = phrase
+    docs[-100:] = docs[:100]
+    shards, size = 8, 10_000
+    blocks = [{"block": i, "text": docs[i * size:(i + 1) * size].tobytes(), "bounds": (np.arange(size + 1) * 55).tobytes(),
+               "ids": np.arange(i * size, (i + 1) * size).tobytes()} for i in range(3)]
+    sent = pa.Table.from_batches(suffix_dedup._send_anchors(1)(iter([pa.RecordBatch.from_pylist(blocks)])))
+    for reply in suffix_dedup._shared_anchors(sent).to_pylist():
+        blocks[reply["block"]]["anchored"] = [reply]
+    pieces = pa.Table.from_batches(suffix_dedup._send_pieces(1, shards)(iter([pa.RecordBatch.from_pylist(blocks)])))
+    loads = [sum(len(row["text"]) for row in pieces.to_pylist() if row["part"] == shard) for shard in range(shards)]
+    assert max(loads) < 1.2 * sum(loads) / shards
+    judged = [suffix_dedup._judged(pieces.filter(pa.array([p == shard for p in pieces["part"].to_pylist()]))).to_pylist() for shard in range(shards)]
+    removed = [suffix_dedup.repeated_bytes(block, suffix_dedup._anchor_states(block, 1, row["anchored"]), shards,
+                                           [r for part in judged for r in part if r["block"] == row["block"]])
+               for row in blocks for block in [suffix_dedup.Block(row["text"], row["bounds"], row["ids"])]]
+    assert np.flatnonzero(np.concatenate(removed)).tolist() == list(range((30_000 - 100) * 55, 30_000 * 55))
+
+
 def test_cut_keeps_rows_and_clashing_columns(spark):
     text = "the same long passage that stands in both of these texts, word for word"
     docs = spark.createDataFrame([(1, text, "a", 1), (2, text, None, 2), (3, None, "c", 3)],

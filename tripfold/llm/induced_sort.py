@@ -4,7 +4,8 @@ Only the suffixes at local minima (a smaller byte follows a larger one) are
 sorted directly.  All others are induced: taking a suffix off the front of the
 queue puts the one before it into the queue of its first symbol.  The queues
 hold (position, common prefix with the suffix before it) and live in files
-beyond a memory limit, so a shard may be much larger than memory.
+beyond a memory limit.  The text itself and the ranks of its minima are held in
+memory, so callers bound the text they sort at a time.
 """
 
 from __future__ import annotations

@@ -8,7 +8,9 @@ of its own text, its anchor, so equal strings have equal anchors:
 2. each block sends short anchor hashes; those seen in one document only are
    discarded, as nothing can repeat around them;
 3. text around the other anchors goes to the shard of its anchor, where an
-   external induced suffix sort finds equal strings and their smallest id;
+   external induced suffix sort finds equal strings and their smallest id.
+   Where an anchor has more text than a shard should hold, each string around
+   it goes to the shard of its own hash instead;
 4. each block gets its verdicts back as bits and cuts its documents.
 
 Blocks send every different piece of text once, so copies collapse before any
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import secrets
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +37,10 @@ LENGTH, GRAM = 50, 20
 #: Bytes of text per block (beyond one document), per group of anchors, and per suffix shard.
 BLOCK, ANCHORED, SHARD = 1 << 19, 32 << 20, 3 << 20
 CACHED = 1 << 16
+#: Bytes that count as one when the text around an anchor is measured, and counters per group of anchors.
+UNIT, COUNTERS = 128, 1 << 20
+#: States of an anchor: in one document only, in several, and in several with more text than a shard should hold.
+SINGLE, SHARED, CROWDED = range(3)
 NO_TEXT = "_no_text"
 NO_ID = np.int64(2**63 - 1)
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -91,22 +98,35 @@ class Block:
         np.maximum.at(high, self.hash_of, self.owner)
         return low < high
 
-    def pieces(self, shared: np.ndarray, shards: int):
+    def load(self) -> np.ndarray:
+        """Units of text around each hash; at the highest number it is crowded anyway."""
+        units = np.bincount(self.hash_of, (self.count + LENGTH - 1 + UNIT - 1) // UNIT, len(self.hashes))
+        return np.minimum(units, np.iinfo(np.uint16).max).astype(np.uint16)
+
+    def pieces(self, state: np.ndarray, shards: int):
         """Different texts around shared anchors: by text (shard, smallest id),
-        and for each run its text and place."""
+        and of each place its text, start, number of strings and document.
+        Around crowded anchors every string is a text of its own."""
         found: dict[bytes, list] = {}
-        runs = np.flatnonzero(shared[self.hash_of])
-        shard = ((self.hashes[self.hash_of[runs]] >> np.uint64(7)) % np.uint64(shards)).tolist()
+        runs = np.flatnonzero(state[self.hash_of])
+        start, count, owner = self.start[runs], self.count[runs], self.owner[runs]
+        shard = ((self.hashes[self.hash_of[runs]] >> np.uint64(7)) % np.uint64(shards)).astype(np.int64)
+        crowded = state[self.hash_of[runs]] == CROWDED
+        if crowded.any():
+            times = np.where(crowded, count, 1)
+            start = np.repeat(start - np.cumsum(times) + times, times) + np.arange(times.sum())
+            count = np.repeat(np.where(crowded, 1, count), times)
+            owner, shard = np.repeat(owner, times), np.repeat(np.where(crowded, -1, shard), times)
         keys = []
-        for start, count, owner, to in zip(self.start[runs].tolist(), self.count[runs].tolist(), self.owner[runs].tolist(), shard):
-            key = self.text[start:start + count + LENGTH - 1]
+        for at, size, own, to in zip(start.tolist(), count.tolist(), owner.tolist(), shard.tolist()):
+            key = self.text[at:at + size + LENGTH - 1]
             keys.append(key)
             known = found.get(key)
             if known is None:
-                found[key] = [to, owner]
-            elif owner < known[1]:
-                known[1] = owner
-        return found, runs, keys
+                found[key] = [to if to >= 0 else zlib.crc32(key) % shards, own]
+            elif own < known[1]:
+                known[1] = own
+        return found, keys, start, count, owner
 
 
 def _groups(total: int, size: int) -> int:
@@ -146,18 +166,18 @@ def _send_anchors(groups: int):
                 group = block.hashes % np.uint64(groups)
                 order = np.argsort(group, kind="stable")
                 short = (block.hashes >> np.uint64(24)).astype(np.uint32)[order]
-                several, group = block.several()[order], group[order]
+                several, load, group = block.several()[order], block.load()[order], group[order]
                 cuts = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group)) if len(group) else [0]
-                parts = [(int(group[a]), row["block"], short[a:b].tobytes(), np.packbits(several[a:b]).tobytes())
+                parts = [(int(group[a]), row["block"], short[a:b].tobytes(), np.packbits(several[a:b]).tobytes(), load[a:b].tobytes())
                          for a, b in zip(cuts[:-1], cuts[1:])]
                 if parts:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*parts)], names=["part", "block", "hashes", "several"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*parts)], names=["part", "block", "hashes", "several", "load"])
     return sent
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
-    """Which of each block's hashes occur in more than one document."""
-    rows = table.select(["hashes", "several"]).to_pylist()
+    """Which of each block's hashes occur in more than one document, and the places of crowded ones."""
+    rows = table.select(["hashes", "several", "load"]).to_pylist()
     hashes = [np.frombuffer(r["hashes"], np.uint32) for r in rows]
     flags = [np.unpackbits(np.frombuffer(r["several"], np.uint8))[:len(h)].astype(bool) for r, h in zip(rows, hashes)]
     # Equal short hashes of one block would count as shared: more work for the next step, nothing lost.
@@ -165,16 +185,24 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     repeated = np.unique(every[1:][every[1:] == every[:-1]])
     bits = [np.packbits(repeated[np.minimum(np.searchsorted(repeated, h), len(repeated) - 1)] == h).tobytes() if len(repeated)
             else bytes((len(h) + 7) // 8) for h in hashes]
-    return pa.table({"block": table["block"], "part": table["part"], "bits": pa.array(bits, pa.binary())})
+    units = np.zeros(COUNTERS)
+    for h, row in zip(hashes, rows):
+        units += np.bincount(h % COUNTERS, np.frombuffer(row["load"], np.uint16), COUNTERS)
+    # A hash that shares the counter of a crowded one is dealt like it: more text to send, nothing lost.
+    crowded = units * UNIT > SHARD
+    places = [np.flatnonzero(crowded[h % COUNTERS]).astype(np.uint32).tobytes() for h in hashes]
+    return pa.table({"block": table["block"], "part": table["part"], "bits": pa.array(bits, pa.binary()), "crowded": pa.array(places, pa.binary())})
 
 
-def _shared_flags(block: Block, groups: int, replies: list[dict]) -> np.ndarray:
+def _anchor_states(block: Block, groups: int, replies: list[dict]) -> np.ndarray:
     group = (block.hashes % np.uint64(groups)).astype(np.int64)
-    shared = np.zeros(len(block.hashes), bool)
+    state = np.full(len(block.hashes), SINGLE, np.uint8)
     for reply in replies:
         at = np.flatnonzero(group == reply["part"])
-        shared[at] = np.unpackbits(np.frombuffer(reply["bits"], np.uint8))[:len(at)]
-    return shared
+        state[at] = np.unpackbits(np.frombuffer(reply["bits"], np.uint8))[:len(at)]
+        crowded = at[np.frombuffer(reply["crowded"], np.uint32)]
+        state[crowded[state[crowded] == SHARED]] = CROWDED
+    return state
 
 
 def _send_pieces(groups: int, shards: int):
@@ -182,7 +210,7 @@ def _send_pieces(groups: int, shards: int):
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row["text"], row["bounds"], row["ids"])
-                found, _, _ = block.pieces(_shared_flags(block, groups, row["anchored"]), shards)
+                found, *_ = block.pieces(_anchor_states(block, groups, row["anchored"]), shards)
                 by_shard: dict[int, list] = {}
                 for text, (shard, owner) in found.items():
                     by_shard.setdefault(shard, []).append((text, owner))
@@ -226,24 +254,23 @@ def _judged(table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"], "part": table["part"], "bits": pa.array(bits, pa.binary())})
 
 
-def repeated_bytes(block: Block, shared: np.ndarray, shards: int, replies: list[dict]) -> np.ndarray:
+def repeated_bytes(block: Block, state: np.ndarray, shards: int, replies: list[dict]) -> np.ndarray:
     """Flags of the block's bytes that are to be cut."""
-    found, runs, keys = block.pieces(shared, shards)
+    found, keys, start, count, owner = block.pieces(state, shards)
     bits = {r["part"]: np.unpackbits(np.frombuffer(r["bits"], np.uint8)) for r in replies}
     at, place, size, flags = dict.fromkeys(bits, 0), {}, 0, []
-    for text, (shard, owner) in found.items():
-        count = len(text) - LENGTH + 1
-        flags.append(bits[shard][at[shard]:at[shard] + count])
-        at[shard] += count
-        place[text] = (size, owner)
-        size += count
+    for text, (shard, first) in found.items():
+        strings = len(text) - LENGTH + 1
+        flags.append(bits[shard][at[shard]:at[shard] + strings])
+        at[shard] += strings
+        place[text] = (size, first)
+        size += strings
     change = np.zeros(len(block.text) + 1, np.int32)
     if keys:
         where, first = np.array([place[key] for key in keys], np.int64).T
-        count, start = block.count[runs], block.start[runs]
         step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         # A smaller id of this block may have the same text; else the shard's verdict holds.
-        cut = np.concatenate(flags)[np.repeat(where, count) + step].astype(bool) | np.repeat(block.owner[runs] > first, count)
+        cut = np.concatenate(flags)[np.repeat(where, count) + step].astype(bool) | np.repeat(owner > first, count)
         string = (np.repeat(start, count) + step)[cut]
         change[string] += 1  # strings differ, so no place counts twice
         change[string + LENGTH] -= 1
@@ -266,11 +293,11 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     total = blocks.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     groups, shards = _groups(total, ANCHORED), _groups(total, SHARD)
     parts = "block bigint, part bigint, bits binary"
-    replies = lambda df, name: df.groupBy("block").agg(F.collect_list(F.struct("part", "bits")).alias(name))
+    replies = lambda df, name: df.groupBy("block").agg(F.collect_list(F.struct(*(c for c in df.columns if c != "block"))).alias(name))
 
     bare = blocks.select("block", "text", "bounds", "ids")
-    anchored = (bare.mapInArrow(_send_anchors(groups), "part bigint, block bigint, hashes binary, several binary")
-                .groupBy("part").applyInArrow(_shared_anchors, parts))
+    anchored = (bare.mapInArrow(_send_anchors(groups), "part bigint, block bigint, hashes binary, several binary, load binary")
+                .groupBy("part").applyInArrow(_shared_anchors, f"{parts}, crowded binary"))
     anchored = stage(replies(anchored, "anchored"), "shared-anchors")
     judged = (bare.join(anchored, "block").mapInArrow(_send_pieces(groups, shards), "part bigint, block bigint, text binary, sizes binary, owners binary")
               .groupBy("part").applyInArrow(_judged, parts))
@@ -283,8 +310,8 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for batch in batches:
             for i, row in enumerate(batch.select(["text", "bounds", "ids", "anchored", "judged"]).to_pylist()):
                 block = Block(row["text"], row["bounds"], row["ids"])
-                shared = _shared_flags(block, groups, row["anchored"] or [])
-                removed = repeated_bytes(block, shared, shards, row["judged"] or [])
+                state = _anchor_states(block, groups, row["anchored"] or [])
+                removed = repeated_bytes(block, state, shards, row["judged"] or [])
                 data, results = np.frombuffer(block.text, np.uint8), []
                 for a, b in zip(block.bounds[:-1].tolist(), block.bounds[1:].tolist()):
                     gone = removed[a:b]
