@@ -27,6 +27,16 @@ def test_main_text_leaves_the_frame_out():
     assert main_text("just words") == "just words"
 
 
+def test_a_marked_frame_does_not_take_the_article_with_it():
+    text = "A long article that fills most of the page and says one thing after another."
+    box = '<div class="sidebar"><p>Some box.</p></div>'
+    for page in (f'<div class="content has-sidebar"><article><p>{text}</p></article>{box}</div>',
+                 f'<div class="no-sidebar"><p>{text}</p>{box}</div>',
+                 f'<form action="/"><div><p>{text}</p></div>{box}</form>',
+                 f'<article><p>{text}</p></article><div id="comments"><p>{"A reader answers. " * 20}</p></div>'):
+        assert main_text(f"<html><body>{page}</body></html>") == text
+
+
 def test_every_page_has_a_row(spark):
     pages = spark.createDataFrame([(1, PAGE), (1, PAGE), (2, None), (None, "")], "page_id int, html string")
     assert sorted(len(r["text"]) > 0 for r in extract_main_text(pages).collect()) == [False, False, True, True]

@@ -17,13 +17,17 @@ from pyspark.sql import DataFrame
 from .texts import per_text
 
 #: Elements that never hold article text.
-SKIPPED = frozenset("""head script style noscript template svg canvas iframe object nav footer aside form button select
+SKIPPED = frozenset("""head script style noscript template svg canvas iframe object nav footer aside button select
     textarea dialog menu""".split())
 #: Words in an element's class, id or role that mark menus, notices, adverts, comments and the like.
 NOISE = frozenset("""ad ads advert advertisement adverts sponsor sponsored promo banner cookie cookies consent gdpr notice
     newsletter subscribe subscription signup login popup modal overlay sidebar aside menu nav navbar navigation breadcrumb
     breadcrumbs footer comment comments disqus respond replies share sharing social related recommended widget toolbar
     pagination pager copyright masthead complementary contentinfo search alert""".split())
+#: Names that begin with these belong to readers' words, however much text those have.
+REPLIES = frozenset("comment comments disqus respond replies".split())
+#: Marks of elements: FRAME gives way to the page's article or most of its text, ANSWERS to the article only.
+NONE, FRAME, ANSWERS, NEVER = range(4)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small
     span strike strong sub sup time tt u var wbr""".split())
@@ -40,11 +44,12 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.noise = ["#root"], [-1], [False]
+        self.tags, self.parents, self.marks = ["#root"], [-1], [NONE]
         self.texts: list[tuple[int, str]] = []  # (element, text or a break)
         self.open = [0]
         self.feed(html)
         self.close()
+        self.noise = self._noise()
 
     def handle_starttag(self, tag, attrs):
         if tag in ENDS_P:
@@ -52,14 +57,21 @@ class Page(HTMLParser):
         if tag in ENDED_BY:
             self._end(ENDED_BY[tag])
         above = self.open[-1]
-        noise = self.noise[above] or tag in SKIPPED or (tag == "header" and not self._inside_article())
-        if not noise and attrs and tag not in ("body", "html", "article", "main"):
-            named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            noise = bool(named) and not NOISE.isdisjoint(re.split(r"[^a-z]+", named.lower()))
-            noise = noise or any(k == "hidden" for k, _ in attrs)
+        mark = FRAME if tag == "form" else NONE
+        if tag in SKIPPED or (tag == "header" and not self._inside_article()):
+            mark = NEVER
+        elif attrs and tag not in ("body", "html", "article", "main"):
+            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
+            words = [re.split(r"[^a-z]+", name) for name in names]
+            if any(k == "hidden" for k, _ in attrs):
+                mark = NEVER
+            elif any(not REPLIES.isdisjoint(w[:1]) for w in words):
+                mark = ANSWERS
+            elif any(not NOISE.isdisjoint(w) for w in words):
+                mark = FRAME
         self.tags.append(tag)
         self.parents.append(above)
-        self.noise.append(noise)
+        self.marks.append(mark)
         if tag not in INLINE:
             self.texts.append((above, " "))
         if tag not in VOID:
@@ -91,6 +103,31 @@ class Page(HTMLParser):
             if found not in INLINE:
                 return
 
+    def _noise(self) -> list[bool]:
+        """Which elements are left out: marked ones with all they hold, unless
+        they hold the page's article or most of its text outside links."""
+        n = len(self.tags)
+        never, linked, chars = [False] * n, [False] * n, [0] * n
+        for i in range(1, n):
+            above = self.parents[i]
+            never[i] = never[above] or self.marks[i] == NEVER
+            linked[i] = linked[above] or self.tags[i] == "a"
+        for element, text in self.texts:
+            if not never[element] and not linked[element]:
+                chars[element] += len(text) - text.count(" ") - text.count("\n")
+        for i in range(n - 1, 0, -1):
+            chars[self.parents[i]] += chars[i]
+        article = max((i for i in range(n) if self.tags[i] in ("article", "main")), key=chars.__getitem__, default=0)
+        around = set()
+        while article > 0 and chars[article]:
+            around.add(article)
+            article = self.parents[article]
+        noise = never
+        for i in range(1, n):
+            spared = i in around or self.marks[i] == FRAME and 2 * chars[i] > chars[0]
+            noise[i] = noise[i] or noise[self.parents[i]] or self.marks[i] != NONE and not spared
+        return noise
+
     def _inside_article(self):
         return any(self.tags[i] in ("article", "main") for i in self.open)
 
