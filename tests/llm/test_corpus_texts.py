@@ -37,6 +37,14 @@ def test_a_marked_frame_does_not_take_the_article_with_it():
         assert main_text(f"<html><body>{page}</body></html>") == text
 
 
+def test_text_beside_an_article_counts_if_dense():
+    parts = [[f"Paragraph {i} of part {part} goes on for a while and has as much to say as the others." for i in range(5)] for part in range(3)]
+    menu = "<div>" + "".join(f'<p><a href="/{i}">Page {i}</a></p>' for i in range(20)) + "</div>"
+    for tags in (["article"] * 3, ["article", "div", "div"], ["div"] * 3):
+        page = "".join(f"<{tag}>{''.join(f'<p>{text}</p>' for text in part)}</{tag}>" for tag, part in zip(tags, parts))
+        assert main_text(f"<html><body>{menu}{page}</body></html>") == " ".join(sum(parts, []))
+
+
 def test_every_page_has_a_row(spark):
     pages = spark.createDataFrame([(1, PAGE), (1, PAGE), (2, None), (None, "")], "page_id int, html string")
     assert sorted(len(r["text"]) > 0 for r in extract_main_text(pages).collect()) == [False, False, True, True]

@@ -3,7 +3,8 @@
 For every element of a page the characters per tag are computed, lowered where
 many characters or tags belong to links.  The element whose children have the
 highest densities in sum holds the article.  Text beside it counts as well if
-it is at least as dense as the sparsest element on the way up to the body.
+it is at least as dense as the sparsest element on the way up to the body.  An
+<article> or <main> on that way counts as a whole.
 """
 
 from __future__ import annotations
@@ -176,9 +177,8 @@ def main_text(html: str | None) -> str:
     for i in range(n):
         above = page.parents[i]
         inside[i] = not page.noise[i] and (i in whole or above >= 0 and (
-            inside[above] or article is None and above in on_path and i not in on_path and density[i] >= limit > 0))
-    loose = on_path if article is None else set()  # text right under the path's elements
-    return " ".join("".join(text if inside[element] or element in loose and not page.noise[element] else " "
+            inside[above] or above in on_path and i not in on_path and density[i] >= limit > 0))
+    return " ".join("".join(text if inside[element] or element in on_path and not page.noise[element] else " "
                             for element, text in page.texts).split())
 
 
