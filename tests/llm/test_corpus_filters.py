@@ -56,6 +56,30 @@ def test_benchmark_hits_equal_brute_force(spark):
     assert sorted(((r["id"], r["n_words"], r["n_hit"], r["items"]) for r in found.collect()), key=str) == brute_hits(docs, items)
 
 
+def test_longest_matches_equal_brute_force(spark):
+    docs, items = benchmark_rows()
+    passage = " ".join(f"w{i}" for i in range(200))
+    items = [*items, ("long", f"before {passage} after")]
+    docs = [*docs, *((1000 + i, f"copy {i} of {passage} ends") for i in range(5)), *((2000 + i, docs[0][1]) for i in range(5))]
+    runs = {}
+    for item, text in items:
+        words = words_of(text)
+        runs.setdefault(item, set()).update(tuple(words[a:b]) for b in range(len(words) + 1) for a in range(b))
+    every = set().union(*runs.values())
+    found = contamination(spark.createDataFrame(docs, "doc_id bigint, text string").coalesce(1),
+                          spark.createDataFrame(items, "item_id string, text string")).collect()
+    texts = dict(docs)
+    for row in found:
+        words, most = words_of(texts[row["id"]]), 0
+        for at in range(len(words)):
+            while at + most < len(words) and tuple(words[at:at + most + 1]) in every:
+                most += 1
+        assert row["longest"] == (most if most > 1 else 0)  # the shortest item has two words
+        if row["longest"]:
+            assert tuple(words[row["longest_at"]:][:most]) in runs[row["longest_item"]]
+    assert sum(row["longest"] == 200 for row in found) == 5
+
+
 def test_contaminated_rows_go(spark):
     docs, items = benchmark_rows()
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id bigint, text string, items string")

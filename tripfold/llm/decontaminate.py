@@ -1,8 +1,10 @@
 """Find benchmark passages in training texts with suffix arrays of the texts.
 
 Every batch of training texts is a shard with its own suffix array over words.
-Each benchmark suffix is looked up in it by binary search, which gives its
-longest verbatim match and the places of all its windows.  Training suffixes
+Each benchmark suffix is looked up in it by binary search, which gives the
+places of all its windows.  The text's own suffixes are looked up among those of
+the benchmark for their longest verbatim match; matches of whole windows grow
+word by word as long as text and item agree.  Training suffixes
 whose first words no benchmark item holds, and benchmark suffixes whose first
 words the shard lacks, are left out beforehand: they cannot match.
 """
@@ -41,15 +43,18 @@ class Passages:
         self.numbers = {w: i for i, w in enumerate(sorted({w for _, words in split for w in words}), 1)}
         self.items = sorted({key for key, _ in split if key is not None})
         at = {key: i for i, key in enumerate(self.items)}
-        rows, owner, size = [], [], []
+        rows, owner, size, place, used = [], [], [], [], 0
         for key, words in split:
             numbers = np.array([self.numbers[w] for w in words] + [0] * (window - 1), np.uint32)
             rows.append(np.lib.stride_tricks.sliding_window_view(numbers, window))
             owner.append(np.full(len(words), at.get(key, -1)))
+            place.append(np.arange(used, used + len(words)))
+            used += len(words) + 1  # items do not touch
             whole = min(window, len(words))
             size.append(np.where(np.arange(len(words)) <= len(words) - whole, whole, 0))
         self.suffixes = np.concatenate(rows) if rows else np.zeros((0, window), np.uint32)
         self.owner = np.concatenate(owner) if rows else np.zeros(0, int)
+        self.place = np.concatenate(place) if rows else np.zeros(0, int)
         #: Words of the window that starts at a suffix; 0 where none does.
         self.size = np.concatenate(size) if rows else np.zeros(0, int)
         self.first = int(min(3, self.size[self.size > 0].min())) if rows else 1
@@ -73,6 +78,57 @@ def _keys(rows: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(rows.astype(">u4")).view(f"S{4 * rows.shape[1]}").ravel()
 
 
+def _followed(places: np.ndarray, names: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which places are followed by the next one, and the names of both as one number."""
+    at = np.flatnonzero(places[1:] == places[:-1] + 1)
+    return at, names[at] * base + names[at + 1]
+
+
+def _longest(places: np.ndarray, rows: np.ndarray, keys: np.ndarray, text_of: np.ndarray, n_texts: int, passages: Passages,
+             wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's longest verbatim match: words, place in the shard and suffix."""
+    size, at, suffix = (np.zeros(n_texts, np.int64) for _ in range(3))
+    if not len(wanted):
+        return size, at, suffix
+    own = _keys(passages.suffixes[wanted])
+    order = np.argsort(own, kind="stable")
+    own, ranked = own[order], wanted[order]
+    low = np.searchsorted(own, keys, "left")
+    for near in (low, low - 1):  # a suffix's longest match is one of its neighbours
+        near = ranked[np.clip(near, 0, len(own) - 1)]
+        met = passages.suffixes[near]
+        same = np.logical_and.accumulate((rows == met) & (met > 0), axis=1).sum(axis=1)
+        best = np.lexsort((places, -same, text_of))
+        texts, first = np.unique(text_of[best], return_index=True)
+        best = best[first]
+        more = (same[best] > size[texts]) & (same[best] >= passages.first)
+        texts, best = texts[more], best[more]
+        size[texts], at[texts], suffix[texts] = same[best], places[best], near[best]
+
+    # Equal runs of words have equal names; a run one word longer is named by the two runs in it.
+    whole = ranked[passages.size[ranked] == passages.window]
+    item_names = np.searchsorted(own, _keys(passages.suffixes[whole]), "left")
+    in_order = np.argsort(whole)
+    items, item_names = whole[in_order], item_names[in_order]
+    full = np.flatnonzero(np.isin(low, item_names) & (own[np.minimum(low, len(own) - 1)] == keys))
+    full = full[np.argsort(places[full])]
+    found, names, texts, length = places[full], low[full], text_of[full], passages.window
+    while len(found) > 1 and len(items) > 1:
+        base = int(max(names.max(), item_names.max())) + 1
+        here, names = _followed(found, names, base)
+        there, item_names = _followed(passages.place[items], item_names, base)
+        common = np.intersect1d(names, item_names)
+        kept, item_kept = np.isin(names, common), np.isin(item_names, common)
+        found, texts, names = found[here[kept]], texts[here[kept]], np.searchsorted(common, names[kept])
+        items, item_names = items[there[item_kept]], np.searchsorted(common, item_names[item_kept])
+        length += 1
+        holder = items[np.unique(item_names, return_index=True)[1]]
+        longer, first = np.unique(texts, return_index=True)
+        if len(longer):
+            size[longer], at[longer], suffix[longer] = length, found[first], holder[names[first]]
+    return size, at, suffix
+
+
 def search(shard: list[list[bytes]], passages: Passages) -> tuple[np.ndarray, np.ndarray, list[set[int]], list[tuple]]:
     """Look all passages up in the suffix array of a shard's texts.
 
@@ -103,15 +159,10 @@ def search(shard: list[list[bytes]], passages: Passages) -> tuple[np.ndarray, np
     low = np.searchsorted(keys, _keys(suffixes), "left")
     text_of = np.searchsorted(starts, places, "right") - 1
 
-    for near in (low - 1, low):  # a suffix's longest match is one of its neighbours
-        near = np.clip(near, 0, len(keys) - 1)
-        same = np.logical_and.accumulate((rows[places[near]] == suffixes) & (suffixes > 0), axis=1).sum(axis=1)
-        texts = text_of[near]
-        for i in np.lexsort((-same, texts)):
-            if same[i] >= passages.first and same[i] > longest[texts[i]][0]:
-                owner = passages.owner[wanted[i]]
-                longest[texts[i]] = (int(same[i]), int(places[near[i]] - starts[texts[i]]),
-                                     passages.items[owner] if owner >= 0 else None)
+    for text, (words, at, suffix) in enumerate(zip(*(x.tolist() for x in _longest(places, rows[places], keys, text_of, len(shard), passages, wanted)))):
+        if words:
+            owner = passages.owner[suffix]
+            longest[text] = (words, int(at - starts[text]), passages.items[owner] if owner >= 0 else None)
 
     size = passages.size[wanted]
     upper = np.where(np.arange(window) < size[:, None], suffixes, np.uint32(2**32 - 1))
@@ -134,7 +185,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     Columns: id, n_words, n_hit (words inside any occurrence of ``window``
     consecutive item words, or of a whole shorter item), items (sorted ids, as
     strings, of the items with such occurrences), and the longest verbatim
-    match of three to ``window`` words: longest, longest_at (word position in the
+    match, if of three words at least: longest, longest_at (word position in the
     text) and longest_item.  Null texts have no words.  Items without words
     match nothing; an item without an id marks words but is not listed.
     """
