@@ -14,6 +14,7 @@ from .mixing import mixing_plan
 from .order_minhash import near_duplicate_classes
 from .quality_model import quality_scores
 from .quality_rules import quality_verdicts
+from .rotated_codes import nearest
 from .suffix_dedup import cut_repeats
 from .token_counts import token_counts
 from .toxicity import toxicity_scores
@@ -84,3 +85,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without passages of earlier ones."""
     cut = cut_repeats(_table(spark, folder, "documents").select("doc_id", "text"), keep_text=False)
     return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0")).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
