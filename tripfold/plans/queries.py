@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from tripfold.layout import AGENCY, BOOKING_EXPORT, BOOKINGS
 from tripfold.operators.reshape import connection_flag, split_connections, unpivot_slots
 from tripfold.functions.columns import is_filled
-from tripfold.plans import classifier, network, quality, reports
+from tripfold.plans import classifier, deliveries, network, quality, reports
 from tripfold.plans.booking_scope import booking_days_trips
 from tripfold.plans.keyed import clean_legs, keyed_trips, numbered_legs, numbered_legs_report
 from tripfold.plans.row_scope import row_days_trips, row_elapsed_trips
+from tripfold.plans.sharing import pseudonymised_trips, sharing_secret
+from tripfold.plans.usual_routes import fill_airports
 from tripfold.profiles import AGENCY_PROFILE, FORWARD_GAP, STRICT, STRICT_FIRST
 from tripfold.sources.catalog import register_source, source_path
 from tripfold.plans.jobs import booking_source_union as _union, export_as_bookings, purge_letter_only_rows, upsert_keyed_trips
@@ -203,6 +205,14 @@ def top_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_travellers(_strict_legs(spark, data_dir))
 
 
+def overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.overlapping_trips(_strict_legs(spark, data_dir))
+
+
+def legs_airports_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fill_airports(_strict_legs(spark, data_dir))
+
+
 # Source profiles -----------------------------------------------------------
 
 def repeated_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,6 +330,11 @@ def journey_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.journey_type_predictions(_bookings(spark, data_dir))
 
 
+def journey_type_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy on bookings whose reference ends in 2 to 7, which the model has not seen."""
+    return classifier.journey_type_accuracy(_bookings(spark, data_dir), F.trim("BookingRef").rlike(r"[2-7]\z"))
+
+
 # Source union and merge ----------------------------------------------------
 
 def booking_source_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,6 +348,21 @@ def trips_strict_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_keyed_trips(keyed_trips(bookings, STRICT), bookings, delivery)
 
 
+def trip_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that each booking delivery adds to or removes from the strict trip table."""
+    return deliveries.trip_change_feed(_bookings(spark, data_dir), register_source(spark, data_dir, "booking_deliveries"))
+
+
+def upsert_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging each booking delivery into the strict trip table replaces."""
+    return deliveries.merge_report(_bookings(spark, data_dir), register_source(spark, data_dir, "booking_deliveries"))
+
+
+def trips_pseudonymised(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
+    """The strict trips without names, references and tickets; see :mod:`tripfold.plans.sharing`."""
+    return pseudonymised_trips(trips_strict(spark, data_dir), secret or sharing_secret())
+
+
 def booking_preview(spark: SparkSession, data_dir: str, offset: int = 0, n: int = 20) -> DataFrame:
     from tripfold.operators.preview import ordered_page
 

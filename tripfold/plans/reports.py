@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripfold.functions.flights import carrier
+from tripfold.functions.flights import canonical_code, carrier
+from tripfold.operators.intervals import with_overlap_count
 
 KEY = ["PaxName", "BookingRef"]
 
@@ -244,3 +245,15 @@ def top_travellers(legs: DataFrame, n: int = 20, key=KEY) -> DataFrame:
              F.col("PaxName").asc_nulls_first()]
     top = per.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *key, "legs", "trips")
+
+
+def overlapping_trips(legs: DataFrame, key=KEY) -> DataFrame:
+    """Trips during which the same passenger name is on another trip too, with
+    how many others and how many of them are on a different booking."""
+    name, booking = key
+    trips = trip_stats(legs, key).select(*key, "trip_no", "first_departure", "last_departure",
+                                         canonical_code(name).alias("passenger")).where("passenger != ''")
+    for scope, count in ((["passenger"], "overlaps"), (["passenger", booking], "on_booking")):
+        trips = with_overlap_count(trips, scope, "first_departure", "last_departure", count)
+    return trips.where("overlaps > 0").select(*key, "trip_no", "first_departure", "last_departure", "overlaps",
+                                              (F.col("overlaps") - F.col("on_booking")).alias("other_bookings"))
