@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripfold.layout import AGENCY, BOOKINGS
-from tripfold.plans.keyed import clean_legs, keyed_trips
+from tripfold.plans.keyed import clean_legs
 from tripfold.plans.reports import routes
 from tripfold.plans.row_scope import row_days_trips
 from tripfold.profiles import AGENCY_PROFILE, STRICT
 from tripfold.sources.catalog import source_file_name
 from tripfold.sources.uploads import delimiter_of, parse_lines
-from tripfold.streaming.store import key_bucket, latest_per_key, latest_value, read_all, write_batch
+from tripfold.streaming.store import latest_value, write_batch
+from tripfold.streaming.trip_state import changed_trips, wide_trips
+
+#: Streaming state per key needs the embedded database as its store.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def start_leg_cleaning(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
@@ -80,35 +84,24 @@ def read_raw_bookings(spark: SparkSession, raw: str) -> DataFrame:
 def start_agency_trips(stream: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
     """Keep agency trips current while rows arrive in any order.
 
-    Per micro-batch: append the rows to the raw log, recompute the trips of
-    every passenger key the batch touches from all of that key's rows so far
-    (a late row may merge trips or change a first leg), and write those
-    trips plus the touched keys as the batch's version.  Readers take each
-    key's latest version (:func:`read_agency_trips`).
-
-    The raw log is partitioned by key-hash bucket, and the batch's buckets
-    (at most ``KEY_BUCKETS`` small integers) become a partition filter, so a
-    batch that touches few keys reads only their part of the log."""
-    spark = stream.sparkSession
-    key = list(AGENCY.key)
+    The legs of each passenger key are streaming state in the checkpoint.  A
+    batch reads only what its rows touch and writes the trips it changed, and
+    the starts of trips that these replace, as its version of the store.
+    Readers take each trip's latest version (:func:`read_agency_trips`)."""
+    trips = changed_trips(clean_legs(stream, AGENCY_PROFILE), AGENCY, AGENCY_PROFILE.gap_hours)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("_kb", key_bucket(key)).persist()
-        write_batch(tagged, f"{store}/raw", batch_id, partition_by=("_kb",))
-        buckets = [r["_kb"] for r in tagged.select("_kb").distinct().collect()]
-        raw = (spark.read.parquet(f"{store}/raw").where(F.col("_kb").isin(buckets))
-                    .drop("_batch", "_kb"))
-        touched = tagged.select(*key).distinct()
-        k = F.struct(*[F.col(c) for c in key])
-        affected = raw.join(touched.select(k.alias("_k")), k == F.col("_k"), "left_semi")
-        write_batch(keyed_trips(affected, AGENCY_PROFILE), f"{store}/trips", batch_id)
-        write_batch(touched, f"{store}/keys", batch_id)
-        tagged.unpersist()
+        write_batch(batch, store, batch_id)
 
-    return stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).start()
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:  # a query keeps the settings that it starts with
+        return trips.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint).start()
+    finally:
+        conf.set(STATE_STORE, before) if before else conf.unset(STATE_STORE)
 
 
 def read_agency_trips(spark: SparkSession, store: str) -> DataFrame:
-    versions = read_all(spark, f"{store}/trips")
-    touched = read_all(spark, f"{store}/keys")
-    return latest_per_key(versions, touched, list(AGENCY.key)).select(*AGENCY.columns)
+    latest = latest_value(spark.read.parquet(store), [*AGENCY.key, "first"])
+    return wide_trips(latest.where("NOT removed"), AGENCY)
