@@ -15,9 +15,10 @@ from tripfold.plans.booking_scope import booking_days_trips
 from tripfold.plans.keyed import keyed_trips
 from tripfold.plans.row_scope import row_days_trips, row_elapsed_trips
 from tripfold.profiles import STRICT
-from tripfold.sources.catalog import restore_table
-from tripfold.sources.csv_folder import ingest_csv_folder, read_booking_folder, table_name_for
-from tripfold.sources.excel import read_excel_folder
+from tripfold.plans.deliveries import trip_change_feed
+from tripfold.sources.catalog import create_table_as, describe_table, replace_table, restore_table
+from tripfold.sources.csv_folder import REPORT, header_fields, ingest_csv_folder, ingested_columns, read_booking_folder, table_name_for
+from tripfold.sources.excel import first_sheet_cells, read_excel_folder
 from tripfold.sources.uploads import parse_upload_lines, validate_upload_lines
 
 
@@ -41,11 +42,20 @@ def test_csv_folder_ingest_reports_clash_and_continues(spark, scratch):
     assert report["a-b.csv"].status == "created" and report["a-b.csv"].columns == 2
     assert report["a_b.csv"].status == "failed" and report["a_b.csv"].rows is None
     assert report["only header.csv"].rows == 0
+    assert report["a_b.csv"].reason == "table a_b exists already" and report["a-b.csv"].reason is None
+    listed = ingested_columns(spark.createDataFrame(report.values(), REPORT))
+    assert sorted(map(tuple, listed.where("table_name != '_2021_sales_q1'").collect())) == [
+        ("a_b", 1, "x", "int"), ("a_b", 2, "y", "string"), ("only_header", 1, "h1", "string"), ("only_header", 2, "h2", "string")]
     empty = os.path.join(scratch, "empty")
     os.makedirs(empty)
     assert ingest_csv_folder(spark, empty, "ingest_t").count() == 0
 
 
+def test_header_fields_keep_their_text():
+    assert header_fields('"a, b", c ,"say ""x""",') == ["a, b", " c ", 'say "x"', ""]
+    assert header_fields("x;a,b") == ["x", "a,b"] and header_fields(None) == []
+
+
 def test_upload_lines_parse_and_validate(spark):
     # Made-up upload lines for the test.
     header = ",".join(BOOKINGS.columns)
@@ -104,6 +114,69 @@ def test_excel_folder_combines_by_name(spark, scratch):
         read_excel_folder(spark, empty)
 
 
+def test_cells_leave_out_phonetic_hints():
+    # A made-up workbook for the test, with a hint on how to read a name.
+    book = io.BytesIO(_xlsx(["name"], [["@"]]))
+    with zipfile.ZipFile(book) as old:
+        parts = {name: old.read(name).decode() for name in old.namelist()}
+    parts["xl/worksheets/sheet1.xml"] = parts["xl/worksheets/sheet1.xml"].replace(
+        "<t>@</t>", "<r><t>Tokyo</t></r><r><t> Ueno</t></r><rPh sb='0' eb='1'><t>toukyou</t></rPh>")
+    with zipfile.ZipFile(book := io.BytesIO(), "w") as new:
+        for name, text in parts.items():
+            new.writestr(name, text)
+    assert [c for c in first_sheet_cells(book.getvalue()) if c[1]] == [(1, 1, "name"), (2, 1, "Tokyo Ueno")]
+
+
+def test_workbooks_and_uploads_replace_their_tables(spark, scratch):
+    # Made-up bookings for the test.
+    spark.sql(f"CREATE DATABASE folders_t LOCATION '{scratch}/wh'")
+    books, uploads = os.path.join(scratch, "books"), os.path.join(scratch, "uploads")
+    os.makedirs(books)
+    os.makedirs(uploads)
+    row = ["DOE JOHN", "REF1", "TK 012", "2024-01-01 10:00", "IST", "ESB"]
+    with open(os.path.join(books, "one.xlsx"), "wb") as fh:
+        fh.write(_xlsx(["pax_name", "pnr_crs", "s1_flt_no", "s1_date", "airport_1", "airport_2"], [row, row]))
+    with open(os.path.join(uploads, "one.csv"), "w") as fh:
+        fh.write("\n".join([",".join(BOOKINGS.columns), "A,R1,012" + "," * 4 + "TK1" + "," * 7 + "2024-01-01 10:00" + "," * 14]))
+    for _ in range(2):  # the second run replaces the tables of the first
+        loaded, trips, master = jobs.run_agency_workbooks(spark, books, "folders_t.agency", "folders_t.agency_trips", "folders_t.master")
+        assert (loaded, trips.final_rows, master) == (2, 1, 1)
+        assert jobs.run_uploads(spark, uploads, "folders_t.uploaded", "folders_t.trips").final_rows == 1
+    assert spark.table("folders_t.agency").count() == 2 and spark.table("folders_t.master").first().s1_flt_no == "TK12"
+    assert spark.table("folders_t.uploaded").first().ETicketNo == "012"
+    lines = spark.createDataFrame([("f", 1, "PaxName,BookingRef"), ("f", 2, "A,R1"), ("f", 3, "B")], "file_name string, line_no long, line string")
+    report = jobs.load_upload_lines(lines, "folders_t.uploaded", "folders_t.bad_lines")
+    assert (report.loaded_rows, report.quarantined_lines) == (1, 1) and spark.table("folders_t.bad_lines").first().line_no == 3
+
+
+def test_tables_are_created_after_a_stopped_write(spark, scratch):
+    spark.sql(f"CREATE DATABASE stopped_t LOCATION '{scratch}/wh'")
+    for name in ("one", "two"):  # as a stopped write leaves them
+        os.makedirs(f"{scratch}/wh/{name}/_temporary/0")
+        open(f"{scratch}/wh/{name}/part-0.parquet", "w").close()
+    for n in (3, 5):
+        assert create_table_as(spark.range(n), "stopped_t.one") == n == spark.table("stopped_t.one").count()
+    replace_table(spark, "stopped_t.two", spark.range(1).schema)
+    assert spark.table("stopped_t.two").count() == 0 and describe_table(spark, "stopped_t.two") == [("id", "bigint")]
+
+
+def test_merged_deliveries_leave_their_changes(spark, scratch):
+    spark.sql(f"CREATE DATABASE feed_t LOCATION '{scratch}/wh'")
+    source = spark.read.parquet(os.path.join(data_dir("sf0.001"), "bookings.parquet")).limit(200)
+    deliveries = spark.read.parquet(os.path.join(data_dir("sf0.001"), "booking_deliveries.parquet"))
+    days = [r[0] for r in deliveries.select("delivery_date").distinct().orderBy("delivery_date").limit(2).collect()]
+    deliveries = deliveries.where(F.col("delivery_date").isin(days))
+    source.write.saveAsTable("feed_t.src")
+    keyed_trips(source, STRICT).write.saveAsTable("feed_t.trips")
+    expected = spark_bag(trip_change_feed(source, deliveries))
+    for part in (deliveries, deliveries.where(F.col("delivery_date") == days[1])):  # the last one comes again
+        jobs.merge_deliveries(spark, "feed_t.trips", "feed_t.src", "feed_t.changes", part)
+        changes = spark.table("feed_t.changes")
+        assert spark_bag(changes.select("delivery_date", "change", *BOOKINGS.columns)) == expected
+    whole = source.select(*BOOKINGS.columns).unionByName(deliveries.select(*BOOKINGS.columns))
+    assert spark_bag(spark.table("feed_t.trips")) == spark_bag(keyed_trips(whole, STRICT))
+
+
 def test_strict_job_writes_and_reports(spark, scratch):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS jobs_t LOCATION '{scratch}/wh'")
     rows = [booking_row([("TK1", "2021-03-10 10:00:00"), ("TK2", "2021-03-20 10:00:00")]),

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripfold.layout import AGENCY, BOOKING_EXPORT, BOOKINGS, Layout
 from tripfold.operators.reshape import split_connections
+from tripfold.plans.deliveries import changed_trips
 from tripfold.plans.keyed import keyed_trips
 from tripfold.plans.quality import rejected_legs_strict
 from tripfold.profiles import AGENCY_PROFILE, STRICT, STRICT_FIRST, KeyedProfile
@@ -24,11 +26,16 @@ from tripfold.sources.catalog import (
     append_rows,
     create_table_as,
     path_exists,
+    put_in_place,
     restore_table,
+    stage_table,
     swap_in_table,
     write_parquet,
     write_trip_table,
 )
+from tripfold.sources.csv_folder import read_booking_folder
+from tripfold.sources.excel import read_excel_folder
+from tripfold.sources.uploads import parse_upload_lines, validate_upload_lines
 
 
 def run_trips_strict(spark: SparkSession, source_table: str, target: str) -> WriteReport:
@@ -166,18 +173,75 @@ class UpsertReport:
     rows_written: int
 
 
-def run_upsert(spark: SparkSession, trips_table: str, source_table: str,
-               delivery: DataFrame) -> UpsertReport:
+def run_upsert(spark: SparkSession, trips_table: str, source_table: str, delivery: DataFrame,
+               changes_table: str | None = None, delivery_date: date | None = None) -> UpsertReport:
     """Merge ``delivery`` into ``trips_table`` by passenger key and add its rows
     to ``source_table``.  The new trip table is built beside the old one and
     swapped in.  Rows that the source already holds are not added again, so a
-    repeated or restarted delivery changes neither table."""
+    repeated or restarted delivery changes neither table.
+
+    ``changes_table`` gets the trips that the merge removes and adds under
+    ``delivery_date``, before the swap: a run that stops writes them again, and
+    one that repeats a whole merge has none and leaves the table alone."""
     restore_table(spark, trips_table)
     merged = upsert_keyed_trips(spark.table(trips_table), spark.table(source_table), delivery)
     keys = delivery.select(_key(BOOKINGS)).distinct().count()
-    report = swap_in_table(spark, merged, trips_table)
+    staged, written = stage_table(merged, trips_table)
+    if changes_table:
+        _write_changes(spark, changed_trips(spark.table(trips_table), spark.table(staged)), changes_table, delivery_date)
+    put_in_place(spark, staged, trips_table)
     rows, touched = delivery.select(*BOOKINGS.columns), delivery.select(_key(BOOKINGS)).distinct()
     source = spark.table(source_table).select(*BOOKINGS.columns)
     known = source.join(touched, F.struct(*[source[k] for k in BOOKINGS.key]) == touched["_k"], "left_semi")
     append_rows(rows.exceptAll(known), source_table)
-    return UpsertReport(keys, report.added_rows)
+    return UpsertReport(keys, written)
+
+
+def _write_changes(spark: SparkSession, changes: DataFrame, table: str, delivery_date: date) -> None:
+    dated = changes.withColumn("delivery_date", F.lit(delivery_date))
+    if not spark.catalog.tableExists(table):
+        dated.limit(0).write.partitionBy("delivery_date").saveAsTable(table)
+    if not changes.isEmpty():
+        spark.sql(f"INSERT OVERWRITE {table} PARTITION (delivery_date = DATE'{delivery_date}') SELECT * FROM {{changes}}", changes=changes)
+
+
+def merge_deliveries(spark: SparkSession, trips_table: str, source_table: str, changes_table: str,
+                     deliveries: DataFrame) -> dict[date, UpsertReport]:
+    """Merge every delivery in date order; only the dates reach the driver."""
+    dates = sorted(r[0] for r in deliveries.select("delivery_date").distinct().collect())
+    return {day: run_upsert(spark, trips_table, source_table, deliveries.where(F.col("delivery_date") == day).drop("delivery_date"),
+                            changes_table, day) for day in dates}
+
+
+# Folders to tables ---------------------------------------------------------
+
+def load_workbooks(spark: SparkSession, folder: str, table: str, columns: list[str] | None = None) -> int:
+    """Replace ``table`` with the first sheets of all workbooks of ``folder``; returns its rows."""
+    return create_table_as(read_excel_folder(spark, folder, columns), table)
+
+
+def run_agency_workbooks(spark: SparkSession, folder: str, source_table: str, trips_table: str,
+                         final_table: str) -> tuple[int, WriteReport, int]:
+    """Workbooks to the agency source table, then its trips, then the final
+    table of split connections; returns the rows of each step."""
+    loaded = load_workbooks(spark, folder, source_table, AGENCY.columns)
+    return loaded, *run_agency_split(spark, source_table, trips_table, final_table)
+
+
+def run_uploads(spark: SparkSession, folder: str, source_table: str, trips_table: str) -> WriteReport:
+    """All CSV uploads of ``folder`` into one source table, as written, then the
+    strict trips of it in place of ``trips_table``."""
+    create_table_as(read_booking_folder(spark, folder), source_table)
+    return run_trips_strict_restartable(spark, source_table, trips_table)
+
+
+@dataclass(frozen=True)
+class UploadReport:
+    loaded_rows: int
+    quarantined_lines: int
+
+
+def load_upload_lines(lines: DataFrame, source_table: str, quarantine_table: str) -> UploadReport:
+    """Well-formed lines to the source table; the others, with what is wrong, to quarantine."""
+    bad = create_table_as(validate_upload_lines(lines), quarantine_table)
+    return UploadReport(create_table_as(parse_upload_lines(lines), source_table), bad)

@@ -53,9 +53,22 @@ def describe_table(spark: SparkSession, name: str) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in spark.table(name).schema.fields]
 
 
+def _free_path(spark: SparkSession, name: str, fresh: str) -> dict[str, str]:
+    """Writer options for a table that is to be called ``name``: a folder of its
+    own where another, which no table owns, is in the way."""
+    database, _, table = name.replace("`", "").rpartition(".")
+    folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    default, own = f"{folder}/{table.lower()}", None
+    if spark.catalog.tableExists(name):
+        own = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    taken = path_exists(spark, default) and not (own and own.data_type.rstrip("/") == default)
+    return {"path": f"{folder}/{fresh}"} if taken else {}
+
+
 def replace_table(spark: SparkSession, name: str, schema: StructType) -> None:
     """Drop and recreate ``name`` as an empty table of ``schema``."""
-    spark.createDataFrame([], schema).write.mode("overwrite").saveAsTable(name)
+    options = _free_path(spark, name, f"table_{uuid.uuid4().hex[:12]}")
+    spark.createDataFrame([], schema).write.mode("overwrite").options(**options).saveAsTable(name)
 
 
 @dataclass(frozen=True)
@@ -76,10 +89,9 @@ def append_rows(df: DataFrame, name: str) -> int:
 
 
 def create_table_as(df: DataFrame, name: str) -> int:
-    """Materialise ``df`` as table ``name`` (replacing it); returns rows written."""
-    obs = Observation(f"ctas_{name.replace('.', '_')}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").saveAsTable(name)
-    return int(obs.get["rows"])
+    """Materialise ``df`` as table ``name`` (replacing it); returns rows written.
+    A write that was stopped before leaves nothing in the way."""
+    return swap_in_table(df.sparkSession, df, name).added_rows
 
 
 def write_parquet(df: DataFrame, path: str, compression: str = "zstd") -> int:
@@ -108,20 +120,34 @@ def restore_table(spark: SparkSession, target: str) -> None:
         spark.sql(f"ALTER TABLE {target}__previous RENAME TO {target}")
 
 
-def swap_in_table(spark: SparkSession, df: DataFrame, target: str) -> WriteReport:
-    """Build ``df`` completely in a new table and only then put it in place of
-    ``target``, in two renames.  A run that stops before the renames leaves the
-    old table; one that stops between them leaves it as ``<target>__previous``,
-    which :func:`restore_table` and the next run put back.  Each run stages
-    under a name of its own, so leftovers of a stopped run are never in the way."""
-    restore_table(spark, target)
-    staged = f"{target}__staged_{uuid.uuid4().hex[:12]}"
-    added = create_table_as(df, staged)
+def stage_table(df: DataFrame, target: str) -> tuple[str, int]:
+    """Write ``df`` to a new table beside ``target``; returns its name and rows.
+    Each run takes a name of its own, so leftovers of a stopped run are never in the way."""
+    spark = df.sparkSession
+    staged = f"{target.replace('`', '')}__staged_{uuid.uuid4().hex[:12]}"
+    options = _free_path(spark, target, staged.rpartition(".")[2])
+    obs = Observation(f"stage_{uuid.uuid4().hex[:12]}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.options(**options).saveAsTable(staged)
+    return staged, int(obs.get["rows"])
+
+
+def put_in_place(spark: SparkSession, staged: str, target: str) -> None:
+    """Let a whole new table take the place of ``target``, in two renames."""
     if spark.catalog.tableExists(target):
         spark.sql(f"DROP TABLE IF EXISTS {target}__previous")
         spark.sql(f"ALTER TABLE {target} RENAME TO {target}__previous")
     spark.sql(f"ALTER TABLE {staged} RENAME TO {target}")
     spark.sql(f"DROP TABLE IF EXISTS {target}__previous")
+
+
+def swap_in_table(spark: SparkSession, df: DataFrame, target: str) -> WriteReport:
+    """Build ``df`` completely in a new table and only then put it in place of
+    ``target``.  A run that stops before the renames leaves the old table; one
+    that stops between them leaves it as ``<target>__previous``, which
+    :func:`restore_table` and the next run put back."""
+    restore_table(spark, target)
+    staged, added = stage_table(df, target)
+    put_in_place(spark, staged, target)
     return WriteReport(target, None, added, spark.table(target).count())
 
 

@@ -1,24 +1,28 @@
 """Load a folder of CSV files, one table per file.
 
-The folder is listed through the Hadoop file system API (so it works on any
+The report tells each file's outcome, the reason of a failure and the columns
+of every table created.  The folder is listed through the Hadoop file system API (so it works on any
 cluster file system); each file is read by Spark's CSV reader in parallel.
 Only the per-file outcome rows reach the driver.
 """
 
 from __future__ import annotations
 
+import csv
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from tripfold.layout import BOOKINGS
-from tripfold.sources.catalog import source_file_name
+from tripfold.sources.catalog import describe_table, source_file_name
 
 REPORT = StructType([StructField("file_name", StringType()), StructField("table_name", StringType()),
                      StructField("status", StringType()), StructField("rows", LongType()),
-                     StructField("columns", IntegerType())])
+                     StructField("columns", IntegerType()), StructField("reason", StringType()),
+                     StructField("fields", ArrayType(StructType([StructField("name", StringType()),
+                                                                 StructField("type", StringType())])))])
 
 
 def table_name_for(file_name: str) -> str:
@@ -51,6 +55,11 @@ def header_line(spark: SparkSession, path: str) -> str | None:
     return None if row is None else row[0]
 
 
+def header_fields(header: str | None) -> list[str]:
+    """The fields of a header line as written, without enclosing quotes."""
+    return next(csv.reader([header], delimiter=delimiter_for(header)), []) if header else []
+
+
 def delimiter_for(header: str | None) -> str:
     return ";" if header and ";" in header else ","
 
@@ -76,19 +85,28 @@ def ingest_csv_folder(spark: SparkSession, folder: str, database: str,
         table = table_name_for(name)
         full = f"{database}.`{table}`"
         if spark.catalog.tableExists(f"{database}.`{table}`"):
-            rows.append((name, table, "failed", None, None))
+            rows.append((name, table, "failed", None, None, f"table {table} exists already", None))
             continue
         path = f"{folder.rstrip('/')}/{name}"
         try:
             header = header_line(spark, path)
             df = read_csv_file(spark, path, delimiter_for(header), infer_schema=infer_schema)
             df.write.mode("errorifexists").saveAsTable(full)
-            rows.append((name, table, "created", spark.table(full).count(), len(df.columns)))
-        except Exception:  # a broken file is reported and loading continues
-            rows.append((name, table, "failed", None, None))
+            columns = describe_table(spark, full)
+            fields = [(field, kind) for field, (_, kind) in zip(header_fields(header), columns)]
+            rows.append((name, table, "created", spark.table(full).count(), len(columns), None, fields))
+        except Exception as error:  # a broken file is reported and loading continues
+            rows.append((name, table, "failed", None, None, f"{type(error).__name__}: {error}", None))
     return spark.createDataFrame(rows, REPORT)
 
 
+def ingested_columns(report: DataFrame) -> DataFrame:
+    """One row per column of every table that a folder load created: its place
+    in the file's header, the header field as written and the table's type."""
+    return report.where("status = 'created'").select("table_name", F.posexplode("fields").alias("at", "field")).select(
+        "table_name", (F.col("at") + 1).alias("position"), F.col("field.name").alias("column_name"), F.col("field.type").alias("type"))
+
+
 def read_booking_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All ``*.csv`` files of ``folder`` as one bookings source: the declared
     28 text columns (leading zeros kept), header skipped, delimiter per file,

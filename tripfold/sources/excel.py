@@ -17,6 +17,7 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,9 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
 CELLS = StructType([StructField("source_file", StringType()), StructField("row_no", IntegerType()),
                     StructField("col_no", IntegerType()), StructField("value", StringType())])
 
+#: Cells that leave the decoder together.
+CELLS_AT_ONCE = 50_000
+
 
 def _column_index(ref: str) -> int:
     letters = re.match(r"[A-Z]+", ref).group(0)
@@ -46,7 +50,8 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
+    """Plain and formatted text of a cell, without the phonetic hints beside it."""
+    return "".join(t.text or "" for part in ("m:t", "m:r/m:t") for t in node.findall(part, NS))
 
 
 def first_sheet_cells(content: bytes) -> Iterator[tuple[int, int, str]]:
@@ -87,21 +92,19 @@ def first_sheet_cells(content: bytes) -> Iterator[tuple[int, int, str]]:
 
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
-            name = posixpath.basename(path)
-            out.extend((name, r, c, v) for r, c, v in first_sheet_cells(bytes(content)))
-        yield pd.DataFrame(out, columns=["source_file", "row_no", "col_no", "value"])
+            name, cells = posixpath.basename(path), first_sheet_cells(bytes(content))
+            while part := [(name, *cell) for cell in islice(cells, CELLS_AT_ONCE)]:
+                yield pd.DataFrame(part, columns=CELLS.names)
 
 
 def workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty cell of each workbook's first sheet."""
-    names = list_files(spark, folder, ".xlsx")
-    if not names:
+    """One row per non-empty cell of each workbook's first sheet.  Workbooks are
+    decoded where they are read."""
+    if not list_files(spark, folder, ".xlsx"):
         raise FileNotFoundError(f"no .xlsx workbook in {folder}")
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-                  .select("path", "content"))
-    return files.repartition(len(names), "path").mapInPandas(_decode, CELLS)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+    return files.select("path", "content").mapInPandas(_decode, CELLS)
 
 
 def read_excel_folder(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
