@@ -37,6 +37,19 @@ def test_a_marked_frame_does_not_take_the_article_with_it():
         assert main_text(f"<html><body>{page}</body></html>") == text
 
 
+@pytest.mark.parametrize("name", ["user-comments", "reader-comments", "article-comments", "comments", "cookie-notice", "sidebar",
+                                  "newsletter-signup", "related", "form"])
+def test_a_long_block_never_replaces_a_short_article(name):
+    # Made-up pages for the test.
+    text = "A short article that says what happened, and who was there to see it. " * 3
+    other = "".join(f"<p>Something else number {i} that goes on and on, with more words than the article has.</p>" for i in range(9))
+    block = f"<form>{other}</form>" if name == "form" else f'<div class="{name}">{other}</div>'
+    as_article = f'<div class="{name}"><article>{other}</article></div>' if "comment" in name else block
+    for page in (f"<div><p>{text}</p></div>{block}", f"<article><p>{text}</p></article>{block}", f"{block}<article><p>{text}</p>{block}</article>",
+                 f"<div id='content'><p>{text}</p>{block}</div>", f"<main><p>{text}</p></main>{as_article}"):
+        assert main_text(f"<html><body>{page}</body></html>") == text.strip()
+
+
 def test_text_beside_an_article_counts_if_dense():
     parts = [[f"Paragraph {i} of part {part} goes on for a while and has as much to say as the others." for i in range(5)] for part in range(3)]
     menu = "<div>" + "".join(f'<p><a href="/{i}">Page {i}</a></p>' for i in range(20)) + "</div>"

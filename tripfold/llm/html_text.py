@@ -25,9 +25,11 @@ NOISE = frozenset("""ad ads advert advertisement adverts sponsor sponsored promo
     newsletter subscribe subscription signup login popup modal overlay sidebar aside menu nav navbar navigation breadcrumb
     breadcrumbs footer comment comments disqus respond replies share sharing social related recommended widget toolbar
     pagination pager copyright masthead complementary contentinfo search alert""".split())
-#: Names that begin with these belong to readers' words, however much text those have.
+#: Of these, words that mark what readers wrote.
 REPLIES = frozenset("comment comments disqus respond replies".split())
-#: Marks of elements: FRAME gives way to the page's article or most of its text, ANSWERS to the article only.
+#: Names that begin with these say what a layout has or lacks, not what an element is.
+STATES = frozenset("has have is no not with without show hide".split())
+#: Marks of elements: FRAME gives way to an article inside, ANSWERS and NEVER to nothing.
 NONE, FRAME, ANSWERS, NEVER = range(4)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small
@@ -63,12 +65,12 @@ class Page(HTMLParser):
             mark = NEVER
         elif attrs and tag not in ("body", "html", "article", "main"):
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
-            words = [re.split(r"[^a-z]+", name) for name in names]
+            words = {w for name in names if STATES.isdisjoint((parts := re.split(r"[^a-z]+", name))[:1]) for w in parts}
             if any(k == "hidden" for k, _ in attrs):
                 mark = NEVER
-            elif any(not REPLIES.isdisjoint(w[:1]) for w in words):
+            elif not REPLIES.isdisjoint(words):
                 mark = ANSWERS
-            elif any(not NOISE.isdisjoint(w) for w in words):
+            elif not NOISE.isdisjoint(words):
                 mark = FRAME
         self.tags.append(tag)
         self.parents.append(above)
@@ -105,28 +107,39 @@ class Page(HTMLParser):
                 return
 
     def _noise(self) -> list[bool]:
-        """Which elements are left out: marked ones with all they hold, unless
-        they hold the page's article or most of its text outside links."""
+        """Which elements are left out: marked ones with all they hold.
+
+        Around the page's article, marks of menus, notices and the like are taken
+        for names of the layout.  Where they would leave no text at all, so are
+        those of elements that hold marked ones themselves, as a form around a whole page does.
+        """
         n = len(self.tags)
-        never, linked, chars = [False] * n, [False] * n, [0] * n
+        marked, barred, chars, holds = [False] * n, [False] * n, [0] * n, [False] * n
         for i in range(1, n):
             above = self.parents[i]
-            never[i] = never[above] or self.marks[i] == NEVER
-            linked[i] = linked[above] or self.tags[i] == "a"
+            marked[i] = marked[above] or self.marks[i] != NONE
+            barred[i] = barred[above] or self.marks[i] in (ANSWERS, NEVER)
         for element, text in self.texts:
-            if not never[element] and not linked[element]:
-                chars[element] += len(text) - text.count(" ") - text.count("\n")
+            if not barred[element]:
+                chars[element] += len(text.strip())
         for i in range(n - 1, 0, -1):
             chars[self.parents[i]] += chars[i]
-        article = max((i for i in range(n) if self.tags[i] in ("article", "main")), key=chars.__getitem__, default=0)
-        around = set()
-        while article > 0 and chars[article]:
-            around.add(article)
+            holds[self.parents[i]] |= holds[i] or self.marks[i] != NONE
+        articles = [i for i in range(n) if self.tags[i] in ("article", "main") and not barred[i] and chars[i]]
+        article = max([i for i in articles if not marked[i]] or articles, key=chars.__getitem__, default=0)
+        layout = set()
+        while article > 0:
+            layout.add(article)
             article = self.parents[article]
-        noise = never
-        for i in range(1, n):
-            spared = i in around or self.marks[i] == FRAME and 2 * chars[i] > chars[0]
-            noise[i] = noise[i] or noise[self.parents[i]] or self.marks[i] != NONE and not spared
+        noise = self._left_out(layout)
+        if not any(text.strip() and not noise[element] for element, text in self.texts):
+            noise = self._left_out({i for i in range(n) if self.marks[i] == FRAME and holds[i]})
+        return noise
+
+    def _left_out(self, layout: set[int]) -> list[bool]:
+        noise = [False] * len(self.tags)
+        for i in range(1, len(noise)):
+            noise[i] = noise[self.parents[i]] or self.marks[i] != NONE and i not in layout
         return noise
 
     def _inside_article(self):
