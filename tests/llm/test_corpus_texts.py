@@ -85,6 +85,15 @@ def test_derived_records_refer_to_their_source(spark, tmp_path):
     assert saved.count("WARC/1.1\r\n") == 2 and saved.count("WARC-Refers-To: <urn:uuid:1>") == 2
 
 
+def test_only_text_is_converted():
+    # Made-up responses for the test.
+    quoted = response('<p title="a > b">seen</p>')
+    assert derive(quoted)[1][7] == "seen"
+    for head in (b"image/png", b"application/octet-stream", b"text/html\r\nContent-Encoding: br"):
+        assert [r[0] for r in derive(quoted.replace(b"text/html", head).replace(b"Content-Length: ", b"X-Length: "))] == ["metadata"]
+    assert len(derive(quoted.replace(b"seen", b"s\0en"))) == 1
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of vocabularies")
 def test_token_counts_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -11,11 +11,13 @@ words the shard lacks, are left out beforehand: they cannot match.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -198,7 +200,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
              "longest_at": "int", "longest_item": "string"}
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect() if blocks > 1 else items.collect()
-        shared = docs.sparkSession.sparkContext.broadcast(Passages([tuple(r) for r in part], window))
+        # As bytes that carry their class along, since executors may not have this package.
+        shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(Passages([tuple(r) for r in part], window)))
         if block == 0:
             found = found.select("*", *(F.lit(None).cast(t).alias(c) for c, t in empty.items()))
         else:  # a benchmark beyond one block: hits so far are kept as flags
@@ -211,13 +214,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 def _searcher(shared, last: bool):
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passages = pickle.loads(shared.value)
         for batch in batches:
             sizes = batch.column(1).fill_null("").to_numpy(zero_copy_only=False)
             start, held = 0, 0
             for i, text in enumerate(sizes):
                 held += len(text)
                 if held > SHARD or i == len(sizes) - 1:
-                    yield _search_batch(batch.slice(start, i + 1 - start), shared.value, last)
+                    yield _search_batch(batch.slice(start, i + 1 - start), passages, last)
                     start, held = i + 1, 0
     return searched
 

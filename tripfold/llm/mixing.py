@@ -137,7 +137,7 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
 
     Rows that repeat an id are all taken as often as the first of them.
     """
-    plan = mixing_plan(docs, id_col, **options).groupBy("id").agg(F.max("copies").alias("_copies"))
-    plan = plan.select(F.col("id").alias("_id"), "_copies").where("_copies > 0")
-    return (docs.join(plan, docs[id_col].eqNullSafe(plan["_id"])).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .drop("_id", "_copies", "_copy"))
+    plan = mixing_plan(docs, id_col, **options).groupBy("id").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"))  # no column of docs can clash inside
+    taken = rows.join(plan, F.col("own_id").eqNullSafe(F.col("id")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -288,9 +288,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     classes = near_duplicate_classes(docs, id_col, text_col)
     heads = (classes.where((F.col("text_key") == F.col("keeper")) & F.col("id").eqNullSafe(F.col("class_id")))
-             .select(F.col("id").alias("_id"), F.col("text_key").alias("_key")).distinct())
+             .select(F.col("id").alias("head_id"), F.col("text_key").alias("head_key")).distinct())
     text = F.col(text_col).cast("string")
     worded = F.coalesce(text.rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
-    keyed = docs.where(worded).withColumn("_key", F.unhex(F.md5(text))).withColumn("_id", F.col(id_col))
-    kept = keyed.join(heads, (keyed["_key"] == heads["_key"]) & keyed["_id"].eqNullSafe(heads["_id"]), "left_semi")
-    return kept.dropDuplicates(["_key", "_id"]).drop("_key", "_id").unionByName(docs.where(~worded))
+    keyed = docs.where(worded).select(F.struct("*").alias("row"), F.unhex(F.md5(text)).alias("key"), F.col(id_col).alias("id"))
+    kept = keyed.join(heads, (F.col("key") == F.col("head_key")) & F.col("id").eqNullSafe(F.col("head_id")), "left_semi")
+    return kept.dropDuplicates(["key", "id"]).select("row.*").unionByName(docs.where(~worded))

@@ -101,8 +101,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     Columns: id, the counts of :func:`counts_of`, base_failed (under 50 words,
     or more than half of the words repeated), stratum, rejected_by (the first
     rule whose cutoff the text reaches, or null) and kept.  ``risk`` bounds
-    the share of good texts that any one rule rejects in a stratum, with
-    probability 1 - ``error`` over all rules and strata.  Without enough
+    the share of good texts that all rules together reject in a stratum, with
+    probability 1 - ``error`` over all strata; each rule gets an equal part of it.  Without enough
     labelled texts a stratum has no cutoffs and only the base rule acts.  Null
     and empty texts have zero counts and fail the base rule.
     """
@@ -121,6 +121,6 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     for of, rule, at, n in found:
         steps.setdefault((of, rule), {})[at] = n
     rejected = [F.when((F.col("stratum") == of) & (step(measures[rule]) >= at), F.lit(rule))
-                for (of, rule), at in sorted(choose_cutoffs(steps, risk, error).items())]
+                for (of, rule), at in sorted(choose_cutoffs(steps, risk / len(measures), error).items())]
     verdict = counted.withColumn("rejected_by", F.coalesce(*rejected, F.lit(None).cast("string")))
     return verdict.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())

@@ -78,7 +78,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often the mix takes every document."""
-    return mixing_plan(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+    plan = mixing_plan(_table(spark, folder, "documents"))
+    return plan.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "copies")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

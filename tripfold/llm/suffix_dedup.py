@@ -41,11 +41,15 @@ CACHED = 1 << 16
 UNIT, COUNTERS = 128, 1 << 20
 #: States of an anchor: in one document only, in several, and in several with more text than a shard should hold.
 SINGLE, SHARED, CROWDED = range(3)
-NO_TEXT = "_no_text"
 NO_ID = np.int64(2**63 - 1)
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
+def _no_text(docs: DataFrame) -> str:
+    """A field name for null texts that no column of ``docs`` has."""
+    return "_" * max(map(len, docs.columns)) + "no_text"
+
+
 def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring strings with one anchor: (start, count, hash, document)."""
     if len(data) < LENGTH:
@@ -137,7 +141,7 @@ def _packed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Blocks (block, text, bounds, ids, rows), written as a bucketed table."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     source = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"),
-                         F.struct(F.col(text_col).isNull().alias(NO_TEXT), *(c for c in docs.columns if c != text_col)).alias("row"))
+                         F.struct(F.col(text_col).isNull().alias(_no_text(docs)), *(c for c in docs.columns if c != text_col)).alias("row"))
     kinds = f"block bigint, text binary, bounds binary, ids binary, rows array<{source.schema['row'].dataType.simpleString()}>"
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -327,5 +331,5 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from its text; every row stays."""
     cut = cut_repeats(docs, id_col, text_col)
-    text = F.when(~F.col(f"row.{NO_TEXT}"), F.col("kept"))
+    text = F.when(~F.col(f"row.{_no_text(docs)}"), F.col("kept"))
     return cut.select(*(text.alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns))

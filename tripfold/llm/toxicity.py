@@ -98,6 +98,8 @@ def toxic_words(sample: DataFrame, least_surprise: float = 2.0, most_words: int
     A word counts once per text.  It is taken if its share of toxic texts is
     above the general share by more than chance explains over all words: the
     log-likelihood gain must exceed ln(number of words) + ``least_surprise``.
+    The list, which travels with the scoring function, holds the ``most_words``
+    that gain most at most.
     """
     words = (sample.select("label", F.explode(F.array_distinct(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)"))).alias("word"))
              .groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).where("toxic > 2"))
@@ -131,7 +133,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
              .join(F.broadcast(marked), "id").select("text", "label"))
     insults = INSULTS | toxic_words(texts)
     signals = stage(text_signals(docs, id_col, text_col, insults), "toxicity-signals")
-    sample = stage(signals.dropDuplicates(["id"]).join(F.broadcast(marked), "id").withColumn("part", F.pmod(F.xxhash64("id"), F.lit(4)))
+    sample = stage(signals.join(F.broadcast(marked), "id").dropDuplicates(["id"]).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(4)))
                    .coalesce(2), "toxicity-sample")
     n, positive = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     classes = sample.where("part > 0").select("label").distinct().count()

@@ -20,11 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: What follows a tag's name; a quoted value may hold a closing bracket.
+REST = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 HIDDEN = re.compile(r"<(script|style|template|noscript)\b.*?</\1\s*>|<!--.*?-->", re.S | re.I)
-BREAKS = re.compile(r"</?(?:p|div|li|ul|ol|h[1-6]|br|tr|table|article|section|nav|footer|header|title|blockquote)\b[^>]*>", re.I)
-TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
+BREAKS = re.compile(r"</?(?:p|div|li|ul|ol|h[1-6]|br|tr|table|article|section|nav|footer|header|title|blockquote)\b" + REST, re.I)
+TAG = re.compile(r"<[a-zA-Z/!?]" + REST + r"|<[a-zA-Z/!?][^>]*>")
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
 LINK = re.compile(r"<a\s[^>]*?href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Media types whose content can be turned into plain text.
+TEXTUAL = re.compile(r"text/|application/(xhtml|xml|json|ld\+json|rss|atom)", re.I)
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
 FIELDS = {"warc_type": "string", "record_id": "string", "refers_to": "string", "target_uri": "string", "date": "string",
@@ -73,6 +77,13 @@ def plain_text(page: str) -> str:
     return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
 
 
+def _is_text(body: bytes, fields: dict[str, str]) -> bool:
+    """Whether a payload is text: by its type, if it has one, and without
+    codings that are not undone here or bytes that no text holds."""
+    codings = set(re.findall(r"[\w-]+", fields.get("content-encoding", "").lower())) - {"gzip", "x-gzip", "deflate", "identity"}
+    return not codings and b"\0" not in body and bool(TEXTUAL.match(fields.get("content-type") or "text/"))
+
+
 def _written(kind: str, source: dict[str, str], content_type: str, content: str, payload: str) -> tuple:
     block = content.encode("utf-8", "replace")
     parent, uri, date = (source.get(k, "") for k in ("warc-record-id", "warc-target-uri", "warc-date"))
@@ -84,7 +95,9 @@ def _written(kind: str, source: dict[str, str], content_type: str, content: str,
 
 
 def derive(record: bytes | None) -> list[tuple]:
-    """Metadata and conversion record of one response record, else nothing."""
+    """Metadata and conversion record of one response record, else nothing.
+
+    Images and other payloads that are not text have a metadata record only."""
     if not record:
         return []
     head, _, rest = record.partition(b"\r\n\r\n")
@@ -102,6 +115,8 @@ def derive(record: bytes | None) -> list[tuple]:
     except LookupError:
         page = body.decode("utf-8", "replace")
     source_digest = source.get("warc-payload-digest") or digest(payload)
+    textual = _is_text(body, fields)
+    page = page if textual else ""
     title = TITLE.search(page)
     facts = [("status", status), ("source-payload-digest", source_digest),
              ("source-block-digest", source.get("warc-block-digest") or digest(block)),
@@ -109,12 +124,12 @@ def derive(record: bytes | None) -> list[tuple]:
              ("title", " ".join(html.unescape(title[1]).split()) if title else ""),
              *(("outlink", html.unescape("".join(x)).strip()) for x in LINK.findall(page))]
     listed = "".join(f"{k}: {' '.join(v.split())}\r\n" for k, v in facts if v)
-    return [_written("metadata", source, "application/warc-fields", listed, source_digest),
-            _written("conversion", source, "text/plain; charset=utf-8", plain_text(page), source_digest)]
+    metadata = _written("metadata", source, "application/warc-fields", listed, source_digest)
+    return [metadata, _written("conversion", source, "text/plain; charset=utf-8", plain_text(page), source_digest)][:1 + textual]
 
 
 def derived_records(responses: DataFrame, record_col: str = "record") -> DataFrame:
-    """Two rows for each response record: its metadata and its plain text.
+    """Two rows for each response record: its metadata and its plain text, if it holds text.
 
     ``record`` holds the whole derived record without its closing blank lines;
     :func:`save_records` writes it to files.  Null values, other record types
