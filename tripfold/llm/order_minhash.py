@@ -240,8 +240,9 @@ def _text_labels(docs: DataFrame, text_col: str) -> DataFrame:
     while True:
         leaders = stage(_leaders(pool, leading), "leaders")
         pairs = pool.join(leaders, "sketch").where("label != leader_label and (filed or leader_filed)").select("node", "leader").distinct()
-        checked = (pairs.join(texts, "node")
-                   .join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
+        # Joined by node last: the texts of one leader's many partners are aligned in many tasks.
+        checked = (pairs.join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
+                   .join(texts, "node")
                    .select("node", "leader", "text", "leader_text").mapInArrow(_verified, "node binary, leader binary"))
         new = stage(checked.select(F.col("node").alias("a"), F.col("leader").alias("b")), "links")
         if labels is None or not new.isEmpty():
