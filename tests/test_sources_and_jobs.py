@@ -3,6 +3,7 @@
 import io
 import os
 import zipfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tripfold.layout import BOOKINGS
 from tripfold.plans import jobs, queries
 from tripfold.plans.booking_scope import booking_days_trips
 from tripfold.plans.keyed import keyed_trips
+from tripfold.plans.quality import quarantine_counts, rejected_legs_strict
 from tripfold.plans.row_scope import row_days_trips, row_elapsed_trips
 from tripfold.profiles import STRICT
 from tripfold.plans.deliveries import trip_change_feed
@@ -232,6 +234,17 @@ def test_rejected_legs_account_for_every_filled_slot(spark):
     assert reasons <= {"no_flight", "bad_departure", "out_of_years", "placeholder", "duplicate_departure"}
 
 
+def test_quarantine_counts_account_for_every_filled_slot(spark):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = queries.trip_table_quarantine_counts(spark, odd).collect()
+    rejected = Counter((r.slot, r.reason) for r in queries.rejected_legs_strict(spark, odd).collect())
+    kept = Counter(r.slot for r in queries.numbered_legs_strict(spark, odd).select("slot").collect())
+    assert len(rows) == 35 and {(r.slot, r.reason): r.rejected for r in rows if r.rejected} == rejected
+    assert all(r.kept_legs == kept[r.slot] for r in rows)
+    none = spark.read.parquet(os.path.join(odd, "bookings.parquet")).limit(0)
+    assert quarantine_counts(rejected_legs_strict(none), none.selectExpr("1 AS slot")).where("rejected + kept_legs = 0").count() == 35
+
+
 def test_swap_survives_leftovers_and_half_done_swaps(spark, scratch):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS swap_t LOCATION '{scratch}/wh'")
     bookings(spark, [booking_row([("TK1", "2021-03-10 10:00:00")])]).createOrReplaceTempView("swap_src")

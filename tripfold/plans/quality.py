@@ -136,6 +136,26 @@ def rejected_legs_strict(df: DataFrame, layout: Layout = BOOKINGS) -> DataFrame:
     return early.select(*cols).unionByName(dupes.select(*cols))
 
 
+REASONS = ("no_flight", "bad_departure", "out_of_years", "placeholder", "duplicate_departure")
+
+
+def quarantine_counts(rejected: DataFrame, legs: DataFrame, slots: int = BOOKINGS.slots) -> DataFrame:
+    """Rejected slots per slot and reason, next to the legs kept from that slot.
+
+    ``rejected`` comes from :func:`rejected_legs_strict`, ``legs`` are the kept
+    ones.  Every slot and reason has a row, also without rejected slots.
+    """
+    counted = rejected.select("slot", "reason", F.lit(1).alias("r"), F.lit(0).alias("k")).unionAll(
+        legs.select("slot", F.lit(None).cast("string"), F.lit(0), F.lit(1))).groupBy("slot", "reason").agg(
+        F.sum("r").alias("r"), F.sum("k").alias("k"))
+    per_slot = counted.groupBy("slot").agg(F.sum("k").alias("kept_legs"), F.map_from_entries(
+        F.collect_list(F.when(F.col("reason").isNotNull(), F.struct("reason", "r")))).alias("by_reason"))  # five at most
+    every = legs.sparkSession.range(1, slots + 1).select(F.col("id").cast("int").alias("slot"), F.explode(F.array(*map(F.lit, REASONS))).alias("reason"))
+    return every.join(per_slot, "slot", "left").select("slot", "reason", *(
+        F.coalesce(c, F.lit(0)).cast("long").alias(name) for c, name in (
+            (F.try_element_at("by_reason", F.col("reason")), "rejected"), (F.col("kept_legs"), "kept_legs"))))
+
+
 def repeated_source_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     return (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
               .where(F.col("copies") >= 2))

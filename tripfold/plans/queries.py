@@ -17,7 +17,7 @@ from tripfold.operators.reshape import connection_flag, split_connections, unpiv
 from tripfold.functions.columns import is_filled
 from tripfold.plans import classifier, deliveries, network, quality, reports
 from tripfold.plans.booking_scope import booking_days_trips
-from tripfold.plans.keyed import clean_legs, keyed_trips, numbered_legs, numbered_legs_report
+from tripfold.plans.keyed import clean_legs, dedupe_legs, keyed_trips, numbered_legs, numbered_legs_report
 from tripfold.plans.row_scope import row_days_trips, row_elapsed_trips
 from tripfold.plans.sharing import pseudonymised_trips, sharing_secret
 from tripfold.plans.usual_routes import fill_airports
@@ -131,6 +131,12 @@ def rejected_legs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rejected_legs_strict(spark.read.parquet(source_path(data_dir, "bookings")))
 
 
+def trip_table_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the strict job rejects per slot and reason, next to the legs that it keeps."""
+    bookings = _bookings(spark, data_dir)
+    return quality.quarantine_counts(rejected_legs_strict(spark, data_dir), dedupe_legs(clean_legs(bookings, STRICT), STRICT))
+
+
 # Reports over the strict long form ----------------------------------------
 
 def passenger_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
