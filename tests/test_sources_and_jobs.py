@@ -4,6 +4,7 @@ import io
 import os
 import zipfile
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -179,6 +180,24 @@ def test_merged_deliveries_leave_their_changes(spark, scratch):
     assert spark_bag(spark.table("feed_t.trips")) == spark_bag(keyed_trips(whole, STRICT))
 
 
+def test_withdrawn_delivery_leaves_no_trace(spark, scratch):
+    # Made-up bookings for the test: the withdrawn rows repeat a booking, extend one and bring a new passenger.
+    spark.sql(f"CREATE DATABASE back_t LOCATION '{scratch}/wh'")
+    one, two, three = (booking_row([(f"TK{i}", f"2024-0{i}-01 10:00")], pax=pax) for i, pax in ((1, None), (2, None), (3, "NEW")))
+    source = bookings(spark, [one])
+    days = [date(2024, 5, 1), date(2024, 5, 2)]
+    parts = [bookings(spark, rows).selectExpr(f"date'{day}' AS delivery_date", "*") for day, rows in zip(days, ([two], [one, two, three]))]
+    source.write.saveAsTable("back_t.src")
+    parts[0].unionByName(parts[1]).write.saveAsTable("back_t.delivered")
+    whole = source.unionByName(spark.table("back_t.delivered").drop("delivery_date"))
+    keyed_trips(whole, STRICT).write.saveAsTable("back_t.trips")
+    expected = spark_bag(keyed_trips(source.unionByName(parts[0].drop("delivery_date")), STRICT))
+    for rows in (3, 0):  # the second time there is nothing left to withdraw
+        assert jobs.withdraw_delivery(spark, "back_t.trips", "back_t.src", "back_t.delivered", days[1]) == rows
+        assert spark_bag(spark.table("back_t.trips")) == expected and expected.total() == 2
+        assert spark_bag(spark.table("back_t.delivered")) == spark_bag(parts[0])
+
+
 def test_strict_job_writes_and_reports(spark, scratch):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS jobs_t LOCATION '{scratch}/wh'")
     rows = [booking_row([("TK1", "2021-03-10 10:00:00"), ("TK2", "2021-03-20 10:00:00")]),

@@ -41,12 +41,6 @@ def parse_departure(c: Column | str, source_type: DataType | None = None,
     return F.when(within_years(ts, years), ts)
 
 
-def parse_departure_day(c: Column | str, source_type: DataType | None = None,
-                        years: tuple[int, int] | None = (1990, 2100)) -> Column:
-    """:func:`parse_departure` cut to a date."""
-    return parse_departure(c, source_type, years).cast("date")
-
-
 def within_years(ts: Column | str, years: tuple[int, int]) -> Column:
     """Inclusive year window; FALSE for NULL."""
     lo, hi = years
@@ -58,11 +52,6 @@ def gap_over(prev: Column | str, cur: Column | str, hours: int) -> Column:
     return _col(cur) > _col(prev) + F.make_dt_interval(F.lit(0), F.lit(hours))
 
 
-def calendar_day_gap(prev: Column | str, cur: Column | str) -> Column:
-    """Absolute difference in calendar days."""
-    return F.abs(F.datediff(_col(cur).cast("date"), _col(prev).cast("date")))
-
-
 def floored_day_within(prev: Column | str, cur: Column | str, days: int = 1) -> Column:
     """``abs(floor((cur - prev) / 1 day)) <= days``, i.e.
     ``-days*24h <= gap < (days+1)*24h``; NULL when either side is NULL."""

@@ -23,13 +23,6 @@ def first_per_group(df: DataFrame, group: list[str], order: list[str]) -> DataFr
               .select(*df.columns)
 
 
-def first_position_mask(items: Column, key) -> Column:
-    """Array of booleans: element i is the first element of ``items`` whose
-    ``key(element)`` equals its own (row-local, no shuffle)."""
-    keys = F.transform(items, key)
-    return F.transform(keys, lambda k, i: F.array_position(keys, k) == i + 1)
-
-
 def keep_first_in_array(items: Column, key) -> Column:
     """Elements of ``items`` that are the first with their ``key`` value."""
     keys = F.transform(items, key)

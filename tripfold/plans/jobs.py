@@ -159,8 +159,15 @@ def upsert_keyed_trips(trips: DataFrame, source: DataFrame, delivery: DataFrame,
     recomputed from its rows in both sources and replaces that key's trips;
     other keys keep theirs.  Keys compare as is (NULL matches NULL)."""
     layout = profile.layout
-    touched = delivery.select(_key(layout)).distinct()
     rows = source.select(*layout.columns).unionByName(delivery.select(*layout.columns))
+    return recomputed_trips(trips, rows, delivery, profile)
+
+
+def recomputed_trips(trips: DataFrame, rows: DataFrame, changed: DataFrame, profile: KeyedProfile = STRICT) -> DataFrame:
+    """``trips`` with those of every key that ``changed`` names computed anew from
+    ``rows``; a key without rows loses its trips."""
+    layout = profile.layout
+    touched = changed.select(_key(layout)).distinct()
     affected = rows.join(touched, F.struct(*[rows[k] for k in layout.key]) == touched["_k"], "left_semi")
     fresh = keyed_trips(affected, profile)
     kept = trips.join(touched, F.struct(*[trips[k] for k in layout.key]) == touched["_k"], "left_anti")
@@ -205,6 +212,33 @@ def _write_changes(spark: SparkSession, changes: DataFrame, table: str, delivery
         spark.sql(f"INSERT OVERWRITE {table} PARTITION (delivery_date = DATE'{delivery_date}') SELECT * FROM {{changes}}", changes=changes)
 
 
+def withdraw_delivery(spark: SparkSession, trips_table: str, source_table: str, deliveries_table: str,
+                      delivery_date: date) -> int:
+    """Take one delivery back out of the trip table that all deliveries were
+    merged into, and out of the stored deliveries; returns the rows withdrawn.
+
+    Only passenger keys of the delivery are recomputed, from what is left of
+    them in ``source_table`` (which holds no delivered rows) and other deliveries.
+    The trip table changes first, so a stopped run can be repeated; a date
+    without rows changes nothing."""
+    restore_table(spark, trips_table)
+    restore_table(spark, deliveries_table)
+    stored = spark.table(deliveries_table)
+    withdrawn = stored.where(F.col("delivery_date") == delivery_date)
+    count = withdrawn.count()
+    if count:
+        swap_in_table(spark, trips_without(spark.table(trips_table), spark.table(source_table), stored, delivery_date), trips_table)
+        swap_in_table(spark, stored.where(~F.col("delivery_date").eqNullSafe(F.lit(delivery_date))), deliveries_table)
+    return count
+
+
+def trips_without(trips: DataFrame, source: DataFrame, deliveries: DataFrame, delivery_date: date) -> DataFrame:
+    """Trips of ``source`` and all ``deliveries`` after one delivery is withdrawn."""
+    gone = F.col("delivery_date").eqNullSafe(F.lit(delivery_date))
+    left = source.select(*BOOKINGS.columns).unionByName(deliveries.where(~gone).select(*BOOKINGS.columns))
+    return recomputed_trips(trips, left, deliveries.where(gone))
+
+
 def merge_deliveries(spark: SparkSession, trips_table: str, source_table: str, changes_table: str,
                      deliveries: DataFrame) -> dict[date, UpsertReport]:
     """Merge every delivery in date order; only the dates reach the driver."""

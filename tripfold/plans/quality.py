@@ -205,14 +205,6 @@ def schema_findings(df: DataFrame, layout: Layout, optional: tuple[str, ...] = (
     return out
 
 
-def check_source(df: DataFrame, layout: Layout, optional: tuple[str, ...] = ()) -> list[tuple]:
-    """Validate a source before a job runs: a missing header column stops the
-    job (raises); absent slot columns are accepted."""
-    findings = schema_findings(df, layout, optional)
-    require_header(df, layout)
-    return findings
-
-
 def source_schema_check(spark: SparkSession, sources: list[tuple[str, DataFrame, Layout, tuple]]) -> DataFrame:
     rows = []
     for name, df, layout, optional in sources:

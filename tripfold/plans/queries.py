@@ -9,6 +9,8 @@ write, report counts) live in :mod:`tripfold.plans.jobs`.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from tripfold.plans.sharing import pseudonymised_trips, sharing_secret
 from tripfold.plans.usual_routes import fill_airports
 from tripfold.profiles import AGENCY_PROFILE, FORWARD_GAP, STRICT, STRICT_FIRST
 from tripfold.sources.catalog import register_source, source_path
-from tripfold.plans.jobs import booking_source_union as _union, export_as_bookings, purge_letter_only_rows, upsert_keyed_trips
+from tripfold.plans.jobs import booking_source_union as _union, export_as_bookings, purge_letter_only_rows, trips_without, upsert_keyed_trips
 
 
 def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,6 +366,13 @@ def upsert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.merge_report(_bookings(spark, data_dir), register_source(spark, data_dir, "booking_deliveries"))
 
 
+def trips_delivery_withdrawn(spark: SparkSession, data_dir: str, delivery_date: date = date(2027, 1, 11)) -> DataFrame:
+    """The strict trips of bookings and all deliveries, after one delivery is taken back."""
+    bookings, delivered = _bookings(spark, data_dir), register_source(spark, data_dir, "booking_deliveries")
+    trips = keyed_trips(bookings.select(*BOOKINGS.columns).unionByName(delivered.select(*BOOKINGS.columns)), STRICT)
+    return trips_without(trips, bookings, delivered, delivery_date)
+
+
 def trips_pseudonymised(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
     """The strict trips without names, references and tickets; see :mod:`tripfold.plans.sharing`."""
     return pseudonymised_trips(trips_strict(spark, data_dir), secret or sharing_secret())

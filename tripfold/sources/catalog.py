@@ -28,14 +28,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet; a missing path raises ``FileNotFoundError`` up front so a
-    job can report it and write nothing."""
-    if not path_exists(spark, path):
-        raise FileNotFoundError(f"source not found: {path}")
-    return spark.read.parquet(path)
-
-
 def register_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Expose ``<data_dir>/<name>.parquet`` as table ``name`` and
     read it by name."""
@@ -43,11 +35,6 @@ def register_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a named table or view."""
-    return spark.table(name)
-
-
 def describe_table(spark: SparkSession, name: str) -> list[tuple[str, str]]:
     """(column, Spark type name) of a table, in table order."""
     return [(f.name, f.dataType.simpleString()) for f in spark.table(name).schema.fields]
