@@ -20,7 +20,7 @@ from tripfold.plans.row_scope import row_days_trips, row_elapsed_trips
 from tripfold.profiles import STRICT
 from tripfold.plans.deliveries import trip_change_feed
 from tripfold.sources.catalog import create_table_as, describe_table, replace_table, restore_table
-from tripfold.sources.csv_folder import REPORT, header_fields, ingest_csv_folder, ingested_columns, read_booking_folder, table_name_for
+from tripfold.sources.csv_folder import REPORT, header_fields, ingest_csv_folder, ingested_columns, table_name_for
 from tripfold.sources.excel import first_sheet_cells, read_excel_folder
 from tripfold.sources.uploads import parse_upload_lines, validate_upload_lines
 
