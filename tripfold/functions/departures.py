@@ -31,7 +31,10 @@ def parse_departure(c: Column | str, source_type: DataType | None = None,
     if source_type is None or isinstance(source_type, StringType):
         text = F.trim(c)
         iso = F.translate(text, "/T", "- ")
-        ts = F.when(text.rlike(DEPARTURE_SHAPE), iso.try_cast("timestamp_ntz"))
+        shaped = text.rlike(DEPARTURE_SHAPE)
+        if years is not None:  # the text starts with its year, so it is parsed once, and only inside the window
+            shaped &= text.substr(1, 4).between(*(f"{y:04d}" for y in years))
+        return F.when(shaped, iso.try_cast("timestamp_ntz"))
     elif isinstance(source_type, (TimestampNTZType, TimestampType, DateType)):
         ts = c.cast("timestamp_ntz")
     else:

@@ -51,40 +51,38 @@ def number_trips(legs: DataFrame, key: list[str], order: list[str], ts: str,
     part = [kcol, bcol]
     w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     upto = w.rowsBetween(_UNB, Window.currentRow)
-    prev_struct = F.struct(*[F.col(c) for c in carry])
 
-    x = (x.withColumn("_li", F.row_number().over(w))
-          .withColumn("_lprev", F.lag(prev_struct).over(w)))
-    x = x.withColumn("_lbrk", F.when(F.col("_li") > 1,
-                                     breaks(F.col(ts), F.col(f"_lprev.{ts}")).cast("int"))
-                      .otherwise(F.lit(0)))
-    x = (x.withColumn("_lcum", F.sum("_lbrk").over(upto))
-          .withColumn("_llast", F.max(F.when(F.col("_lbrk") == 1, F.col("_li"))).over(upto)))
+    # Columns that share a window are added together, so that each step is one pass over the
+    # sorted legs: position and previous leg first, then the breaks counted so far.
+    x = x.withColumn("_leg", F.struct(*[F.col(c) for c in carry]))
+    x = x.select("*", F.row_number().over(w).alias("_li"), F.lag("_leg").over(w).alias("_lprev"))
+    x = x.select("*", F.when(F.col("_li") > 1, breaks(F.col(ts), F.col(f"_lprev.{ts}")).cast("int"))
+                       .otherwise(F.lit(0)).alias("_lbrk"))
+    x = x.select("*", F.when(F.col("_lbrk") == 1, F.col("_li")).alias("_lstart"))
 
     summary = x.groupBy(*part).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("_lbrk").alias("_nb"),
-        F.max(F.when(F.col("_lbrk") == 1, F.col("_li"))).alias("_lastb"),
+        F.max("_lstart").alias("_lastb"),
         F.min_by(F.col(ts), F.col("_li")).alias("_first_ts"),
-        F.max_by(prev_struct, F.col("_li")).alias("_last"),
+        F.max_by("_leg", F.col("_li")).alias("_last"),
     )
     ws = Window.partitionBy(kcol).orderBy(bcol)
     before = ws.rowsBetween(_UNB, -1)
-    summary = summary.withColumn("_prev", F.lag("_last").over(ws))
-    summary = summary.withColumn(
-        "_fb", F.when(F.col("_prev").isNull(), F.lit(1))
-                .otherwise(breaks(F.col("_first_ts"), F.col(f"_prev.{ts}")).cast("int")))
-    summary = (summary
-               .withColumn("_legs_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-               .withColumn("_trips_before",
-                           F.coalesce(F.sum(F.col("_fb") + F.col("_nb")).over(before), F.lit(0))))
-    summary = summary.withColumn(
-        "_brank", F.when(F.col("_lastb").isNotNull(), F.col("_legs_before") + F.col("_lastb"))
-                   .when(F.col("_fb") == 1, F.col("_legs_before") + 1))
-    summary = summary.withColumn("_brank_before", F.max("_brank").over(before))
-    summary = summary.select(*part, "_prev", "_fb", "_legs_before", "_trips_before",
-                             "_brank_before")
-
+    summary = summary.select("*", F.lag("_last").over(ws).alias("_prev"),
+                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_legs_before"))
+    summary = summary.select("*", F.when(F.col("_prev").isNull(), F.lit(1))
+                                   .otherwise(breaks(F.col("_first_ts"), F.col(f"_prev.{ts}")).cast("int"))
+                                   .alias("_fb"))
+    summary = summary.select(
+        "*", (F.col("_fb") + F.col("_nb")).alias("_starts"),
+        F.when(F.col("_lastb").isNotNull(), F.col("_legs_before") + F.col("_lastb"))
+         .when(F.col("_fb") == 1, F.col("_legs_before") + 1).alias("_brank"))
+    summary = summary.select(*part, "_prev", "_fb", "_legs_before",
+                             F.coalesce(F.sum("_starts").over(before), F.lit(0)).alias("_trips_before"),
+                             F.max("_brank").over(before).alias("_brank_before"))
+
+    x = x.select("*", F.sum("_lbrk").over(upto).alias("_lcum"), F.max("_lstart").over(upto).alias("_llast"))
     y = x.join(summary, on=part, how="inner")
     last_break = (F.when(F.col("_llast").isNotNull(), F.col("_legs_before") + F.col("_llast"))
                    .when(F.col("_fb") == 1, F.col("_legs_before") + 1)

@@ -65,10 +65,11 @@ def clean_legs(df: DataFrame, profile: KeyedProfile, layout: Layout | None = Non
     a short export); ``extra`` source columns are carried along.  Slots that
     the source lacks are empty; a missing header column stops the job.
 
-    Cleaning happens inside the structs the slot generator emits, so the
-    regex and the parse run once per slot and the filters apply to generated
-    columns (Catalyst cannot push them below the generator and repeat the
-    expressions).  A flight that is NULL or only spaces cleans to NULL or ''.
+    Each slot is cleaned as a column of the wide row, before the slots become
+    rows: the regex and the parse then run once per slot in generated code,
+    and the filters apply to generated columns (Catalyst cannot push them below
+    the generator and repeat the expressions).  A flight that is NULL or only
+    spaces cleans to NULL or ''.
     """
     layout = layout or profile.layout
     require_header(df, layout)
@@ -77,18 +78,18 @@ def clean_legs(df: DataFrame, profile: KeyedProfile, layout: Layout | None = Non
     def maybe(name: str, dtype: str = "string"):
         return F.col(name) if name in df.columns else F.lit(None).cast(dtype)
 
-    slots = [
-        F.struct(
-            F.lit(i).alias("slot"),
-            clean_flight(profile, maybe(layout.flight(i))).alias("flight"),
-            parse_departure(maybe(layout.departure(i), dep_type.simpleString()), dep_type,
-                            profile.years).alias("departure"),
-            maybe(layout.airport(i)).alias("origin"),
-            maybe(layout.airport(i + 1)).alias("destination"))
-        for i in range(1, layout.slots + 1)
-    ]
-    legs = df.select(*[maybe(c).alias(c) for c in (*layout.header, *extra)],
-                     F.inline(F.array(*slots)))
+    numbers = range(1, layout.slots + 1)
+    header = [maybe(c).alias(c) for c in (*layout.header, *extra)]
+    cleaned = df.select(
+        *header,
+        *[clean_flight(profile, maybe(layout.flight(i))).alias(f"_flight{i}") for i in numbers],
+        *[parse_departure(maybe(layout.departure(i), dep_type.simpleString()), dep_type,
+                          profile.years).alias(f"_departure{i}") for i in numbers],
+        *[maybe(layout.airport(i)).alias(f"_airport{i}") for i in range(1, layout.slots + 2)])
+    slots = [F.struct(F.lit(i).alias("slot"), F.col(f"_flight{i}").alias("flight"),
+                      F.col(f"_departure{i}").alias("departure"), F.col(f"_airport{i}").alias("origin"),
+                      F.col(f"_airport{i + 1}").alias("destination")) for i in numbers]
+    legs = cleaned.select(*layout.header, *extra, F.inline(F.array(*slots)))
     return legs.where((F.col("flight") != "") & F.col("departure").isNotNull()
                       & ~is_placeholder(profile, F.col("flight")))
 
