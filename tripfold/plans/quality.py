@@ -102,37 +102,33 @@ def rejected_legs_strict(df: DataFrame, layout: Layout = BOOKINGS) -> DataFrame:
     Repeats are kept.  Every leg carries its row identity, so exactly one copy
     of each (key, departure) winner is kept and every other leg of the group
     is reported.  The winner is found by an aggregate that combines map-side
-    and joined back, never by a per-group window.
+    and joined back, never by a per-group window.  A slot that already has a
+    reason has no winner to meet; ``_part`` spreads such slots over the join's
+    tasks, however many of them share one key.
     """
     dep_type = departure_type(df, layout)
     slots = unpivot_slots(with_row_identity(df), layout, extra=("_row",))
-    flight = normalize_flight("flight")
-    parsed = parse_departure(F.col("departure_text"), dep_type, years=None)
-    reason = (F.when(~is_filled("flight"), "no_flight")
-               .when(parsed.isNull(), "bad_departure")
-               .when(~within_years(parsed, STRICT.years), "out_of_years")
-               .when(ends_000(flight), "placeholder"))
-    dep_filled = is_filled(F.col("departure_text").cast("string"))
-    tagged = (slots.where(is_filled("flight") | dep_filled)
-                   .select("*", reason.alias("reason"), flight.alias("_flight"),
-                           parsed.alias("_departure")))
-    early = tagged.where(F.col("reason").isNotNull())
-    kept = tagged.where(F.col("reason").isNull())
+    filled = slots.where(is_filled("flight") | is_filled(F.col("departure_text").cast("string")))
+    parsed = filled.select("*", normalize_flight("flight").alias("_flight"),
+                           parse_departure(F.col("departure_text"), dep_type, years=None).alias("_departure"))
+    tagged = parsed.select("*", F.when(~is_filled("flight"), "no_flight")
+                                 .when(F.col("_departure").isNull(), "bad_departure")
+                                 .when(~within_years("_departure", STRICT.years), "out_of_years")
+                                 .when(ends_000("_flight"), "placeholder").alias("_early"))
     key = list(layout.key)
     order = ["slot", "_flight", "origin", "destination", *layout.non_key_header, "_row"]
-    winners = kept.groupBy(*key, "_departure").agg(
+    winners = tagged.where(F.col("_early").isNull()).groupBy(*key, "_departure").agg(
         F.min(F.struct(*[F.col(c) for c in order])).alias("_win"))
-    winners = winners.select(*[F.col(k).alias(f"_w_{k}") for k in key],
-                             F.col("_departure").alias("_w_dep"),
+    winners = winners.select(F.struct(*key, "_departure").alias("_group"), F.lit(0).alias("_part"),
                              F.struct(F.col("_win._row"), F.col("_win.slot")).alias("_win"))
-    cond = [kept[k].eqNullSafe(winners[f"_w_{k}"]) for k in key]
-    cond.append(kept["_departure"] == winners["_w_dep"])
-    dupes = (kept.join(winners, on=cond)
-                 .where(F.struct(F.col("_row"), F.col("slot")) != F.col("_win"))
-                 .withColumn("reason", F.lit("duplicate_departure")))
-    cols = [*layout.header, "slot", "flight",
-            F.col("departure_text").cast("string").alias("departure_text"), "reason"]
-    return early.select(*cols).unionByName(dupes.select(*cols))
+    placed = tagged.select(
+        "*", F.struct(*key, "_departure").alias("_group"),
+        F.when(F.col("_early").isNull(), 0).otherwise(1 + F.pmod(F.hash("_row", "slot"), F.lit(1 << 20))).alias("_part"))
+    met = placed.join(winners, ["_group", "_part"], "left")
+    dropped = met.where(F.col("_early").isNotNull() | (F.struct("_row", "slot") != F.col("_win")))
+    return dropped.select(*layout.header, "slot", "flight",
+                          F.col("departure_text").cast("string").alias("departure_text"),
+                          F.coalesce("_early", F.lit("duplicate_departure")).alias("reason"))
 
 
 REASONS = ("no_flight", "bad_departure", "out_of_years", "placeholder", "duplicate_departure")
