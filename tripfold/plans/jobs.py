@@ -20,6 +20,7 @@ from tripfold.operators.reshape import split_connections
 from tripfold.plans.deliveries import changed_trips
 from tripfold.plans.keyed import keyed_trips
 from tripfold.plans.quality import rejected_legs_strict
+from tripfold.plans.travel import travel_master
 from tripfold.profiles import AGENCY_PROFILE, STRICT, STRICT_FIRST, KeyedProfile
 from tripfold.sources.catalog import (
     WriteReport,
@@ -247,6 +248,12 @@ def merge_deliveries(spark: SparkSession, trips_table: str, source_table: str, c
                             changes_table, day) for day in dates}
 
 
+def run_travel_master(spark: SparkSession, source_tables: dict[str, str], target: str) -> int:
+    """Replace ``target`` with the travel of all sources; ``source_tables`` gives
+    the table of each source in :data:`tripfold.plans.travel.SOURCES`."""
+    return create_table_as(travel_master({source: spark.table(table) for source, table in source_tables.items()}), target)
+
+
 # Folders to tables ---------------------------------------------------------
 
 def load_workbooks(spark: SparkSession, folder: str, table: str, columns: list[str] | None = None) -> int:

@@ -9,6 +9,7 @@ write, report counts) live in :mod:`tripfold.plans.jobs`.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,12 @@ from tripfold.plans.booking_scope import booking_days_trips
 from tripfold.plans.keyed import clean_legs, dedupe_legs, keyed_trips, numbered_legs, numbered_legs_report
 from tripfold.plans.row_scope import row_days_trips, row_elapsed_trips
 from tripfold.plans.sharing import pseudonymised_trips, sharing_secret
+from tripfold.plans.travel import SOURCES, headcount_periods
 from tripfold.plans.usual_routes import fill_airports
 from tripfold.profiles import AGENCY_PROFILE, FORWARD_GAP, STRICT, STRICT_FIRST
 from tripfold.sources.catalog import register_source, source_path
-from tripfold.plans.jobs import booking_source_union as _union, export_as_bookings, purge_letter_only_rows, trips_without, upsert_keyed_trips
+from tripfold.sources.client_files import write_client_files
+from tripfold.plans.jobs import booking_source_union as _union, export_as_bookings, purge_letter_only_rows, run_travel_master, trips_without, upsert_keyed_trips
 
 
 def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,6 +224,11 @@ def legs_airports_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_airports(_strict_legs(spark, data_dir))
 
 
+def traveller_headcount_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many travellers each client has at each airport, and for how long."""
+    return headcount_periods(dedupe_legs(clean_legs(_bookings(spark, data_dir), STRICT), STRICT))
+
+
 # Source profiles -----------------------------------------------------------
 
 def repeated_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,6 +386,21 @@ def trips_pseudonymised(spark: SparkSession, data_dir: str, secret: bytes | None
     return pseudonymised_trips(trips_strict(spark, data_dir), secret or sharing_secret())
 
 
+def client_trip_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One CSV file of strict trips per corporate client, in a new folder (by default in the
+    warehouse), and a report of the files."""
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/client_trip_files-{uuid.uuid4().hex}"
+    return write_client_files(trips_strict(spark, data_dir), folder)
+
+
+def travel_master(spark: SparkSession, data_dir: str, table: str = "travel_master") -> DataFrame:
+    """Replace ``table`` with the travel of all four booking sources, and read it."""
+    for source in SOURCES:
+        register_source(spark, data_dir, source)
+    run_travel_master(spark, {source: source for source in SOURCES}, table)
+    return spark.table(table)
+
+
 def booking_preview(spark: SparkSession, data_dir: str, offset: int = 0, n: int = 20) -> DataFrame:
     from tripfold.operators.preview import ordered_page
 

@@ -118,13 +118,22 @@ def stage_table(df: DataFrame, target: str) -> tuple[str, int]:
     return staged, int(obs.get["rows"])
 
 
-def put_in_place(spark: SparkSession, staged: str, target: str) -> None:
+def drop_previous(spark: SparkSession, target: str, wipe: bool = False) -> None:
+    """Drop the replaced version of ``target``.  ``wipe`` empties its files first:
+    a table with a folder of its own would leave them behind."""
+    previous = f"{target}__previous"
+    if wipe and spark.catalog.tableExists(previous):
+        spark.createDataFrame([], spark.table(previous).schema).write.insertInto(previous, overwrite=True)
+    spark.sql(f"DROP TABLE IF EXISTS {previous}")
+
+
+def put_in_place(spark: SparkSession, staged: str, target: str, wipe: bool = False) -> None:
     """Let a whole new table take the place of ``target``, in two renames."""
     if spark.catalog.tableExists(target):
-        spark.sql(f"DROP TABLE IF EXISTS {target}__previous")
+        drop_previous(spark, target, wipe)
         spark.sql(f"ALTER TABLE {target} RENAME TO {target}__previous")
     spark.sql(f"ALTER TABLE {staged} RENAME TO {target}")
-    spark.sql(f"DROP TABLE IF EXISTS {target}__previous")
+    drop_previous(spark, target, wipe)
 
 
 def swap_in_table(spark: SparkSession, df: DataFrame, target: str) -> WriteReport:
