@@ -1,10 +1,11 @@
 """Entry points: one function per query, each taking ``(spark, data_dir)``.
 
 ``data_dir`` is a folder holding the source tables as ``<name>.parquet``
-(``bookings``, ``booking_export``, ``agency_bookings``, ``upload_lines``).
-Every function reads whole tables and returns a lazy DataFrame; nothing is
-collected to the driver.  The write steps of the jobs (replace the target,
-write, report counts) live in :mod:`tripfold.plans.jobs`.
+(``bookings``, ``booking_export``, ``booking_deliveries``, ``agency_bookings``,
+``upload_lines``).  Every function reads whole tables and returns a DataFrame,
+which is lazy unless the query's own task is to write a table or files.  The
+write steps of the jobs (replace the target, write, report counts) live in
+:mod:`tripfold.plans.jobs`.
 """
 
 from __future__ import annotations
