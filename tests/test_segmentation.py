@@ -17,6 +17,7 @@ from tripfold.operators.segment import (
 )
 from tripfold.plans import keyed
 from tripfold.profiles import AGENCY_PROFILE, STRICT
+from helpers import booking_row, bookings
 from tables import data_dir, spark_bag
 
 
@@ -87,3 +88,23 @@ def test_missing_header_column_stops_the_job(spark):
     with pytest.raises(MissingHeaderColumn):
         keyed.keyed_trips(src.drop("PaxName"), STRICT)
     assert keyed.keyed_trips(src.drop("FlightNumber7", "DepartureDateLocal7", "Airport8"), STRICT).count() > 0
+
+
+def test_legs_are_shuffled_once_and_numbered_where_they_are(spark, capsys):
+    rows = [booking_row([("TK1", "2021-03-31 10:00:00"), ("TK2", "2021-04-01 09:00:00")])]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        keyed.keyed_trips(bookings(spark, rows), STRICT).explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    plan = capsys.readouterr().out
+    # All legs, their summary there and back, and the legs of each trip.
+    assert (plan.count("- Exchange "), plan.count("ReusedExchange ")) == (4, 1)
+
+
+def test_a_trip_may_cross_a_period(spark):
+    rows = [booking_row([("TK1", "2021-03-31 10:00:00"), ("TK2", "2021-04-01 09:00:00")], pax=None),
+            booking_row([("TK1", "2021-03-31 10:00:00"), ("TK3", "2021-06-30 09:00:00")], pax=None)]
+    found = keyed.numbered_legs(bookings(spark, rows), STRICT).orderBy("slot", "departure").collect()
+    assert [(r.flight, r.trip_no, r.seq) for r in found] == [("TK1", 1, 1), ("TK2", 1, 2), ("TK3", 2, 1)]
