@@ -174,6 +174,7 @@ def test_overlapping_trips(legs, trips):
             if met:
                 expected[(*one[2:], *one[:2], len(met), sum(two[3] != one[3] for two in met))] += 1
     assert expected and spark_bag(reports.overlapping_trips(legs)) == expected
+    assert spark_bag(reports.overlapping_trips(legs, crowded=20)) == expected
 
 
 def test_overlaps_touch_at_one_moment(spark):

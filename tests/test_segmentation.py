@@ -12,6 +12,7 @@ from tripfold.operators.segment import (
     backward_or_gap,
     day_gap,
     forward_gap,
+    number_parts,
     number_trips,
     number_trips_per_key,
 )
@@ -51,6 +52,16 @@ def test_bucketed_equals_per_key(spark, rule, order, buckets):
     assert spark_bag(a) == spark_bag(b.select(*a.columns))
 
 
+@pytest.mark.parametrize("crowded,spread", [(500, {("HOT", "G0")}), (10**6, set())])
+def test_only_crowded_keys_are_spread(spark, crowded, spread):
+    legs, key, order = random_legs(spark), ["pax", "ref"], ["slot", "departure"]
+    few, many = number_parts(legs, key, order, "departure", [F.col("slot"), F.to_date("departure")],
+                             backward_or_gap(36), ("destination",), crowded=crowded)
+    assert {tuple(r) for r in many.select(*key).distinct().collect()} == spread
+    assert spark_bag(few.unionAll(many)) == spark_bag(
+        number_trips_per_key(legs, key, order, "departure", backward_or_gap(36), ("destination",)).select(*few.columns))
+
+
 def test_day_rule_on_dates(spark):
     rnd = random.Random(3)
     rows = {(rnd.choice(["B1", "B2", None]), datetime(2020, 1, 1).date() + timedelta(days=rnd.randrange(900)))
@@ -99,8 +110,9 @@ def test_legs_are_shuffled_once_and_numbered_where_they_are(spark, capsys):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     plan = capsys.readouterr().out
-    # All legs, their summary there and back, and the legs of each trip.
-    assert (plan.count("- Exchange "), plan.count("ReusedExchange ")) == (4, 1)
+    # The count that tells crowded keys, and all legs of the others.  Of crowded keys all legs,
+    # their summary there and back, and the legs of each trip.
+    assert (plan.count("- Exchange "), plan.count("ReusedExchange ")) == (1 + 1 + 4, 2)
 
 
 def test_a_trip_may_cross_a_period(spark):
