@@ -180,3 +180,8 @@ def test_rare_keys_join_every_similar_pair():
             assert filed & {k | 1 for k in keys} & {k | 1 for k in others}
     assert similar > 300
     assert rarest_of(None, counts) == rarest_of("", counts) == []
+
+
+def test_blocks_hold_several_megabytes(spark):
+    docs = spark.range(300).coalesce(1).selectExpr("id AS doc_id", "repeat(md5(string(id)), 320) AS text")
+    assert suffix_dedup._packed(docs, "doc_id", "text").count() == 1
