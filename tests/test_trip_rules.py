@@ -1,12 +1,15 @@
 """Trip numbering against a plain loop over each passenger's legs."""
 
-from collections import defaultdict
-from datetime import timedelta
+from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import pytest
 
-from tables import data_dir
+from helpers import booking_row, bookings
+from tables import data_dir, spark_bag
+from tripfold.layout import BOOKINGS
 from tripfold.plans import queries
+from tripfold.plans.booking_scope import booking_days_trips
 
 
 def ordered(value):
@@ -49,3 +52,34 @@ def test_passenger_estimates_stay_within_five_percent(spark):
     found = {(r.carrier, r.month): r.passengers_approx for r in queries.approx_distinct_passengers(spark, folder).collect()}
     assert found.keys() == exact.keys()
     assert all(abs(found[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_legs_of_ordinary_bookings_are_shuffled_once(spark, capsys):
+    rows = [booking_row([("TK1", "2021-03-31 10:00"), ("TK2", "2021-04-01 09:00")])]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        booking_days_trips(bookings(spark, rows)).explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    ordinary = capsys.readouterr().out.partition("LeftAnti")[0]  # above the legs, down from the result
+    assert ordinary.count("- Exchange ") == 1
+
+
+@pytest.mark.parametrize("crowded", [0, 5, 10**6])
+def test_crowded_bookings_give_the_same_trips(spark, crowded):
+    legs = lambda n: [("TK1", "2021-03-31 10:00"), ("TK2", f"2021-04-{n:02d} 09:00"), ("TK3", f"2021-04-{n:02d} 09:00")]
+    rows = [booking_row(legs(n), pax=f"PAX/{n % 3}", ref=ref) for n in range(1, 9) for ref in ("BIG", None)]
+    rows += [booking_row(legs(3), ref="SMALL")] * 2
+    found = spark_bag(booking_days_trips(bookings(spark, rows), crowded=crowded))
+    by_loop = Counter()
+    for ref in ("BIG", None, "SMALL"):
+        own = [dict(zip(BOOKINGS.columns, r)) for r in rows if r[1] == ref]
+        days = sorted({r[d][:10] for r in own for d in BOOKINGS.departures if r[d]})
+        trips, trip = {}, 0
+        for before, day in zip([None, *days], days):
+            trip += before is None or (date.fromisoformat(day) - date.fromisoformat(before)).days > 1
+            trips[day] = trip
+        by_loop[ref] = len({(trips[r[d][:10]], r["PaxName"]) for r in own for d in BOOKINGS.departures if r[d]})
+    assert Counter(r[1] for r in found.elements()) == by_loop
+    assert found == spark_bag(booking_days_trips(bookings(spark, rows), crowded=10**6))
