@@ -17,6 +17,7 @@ from tripfold.operators.segment import (
     number_trips_per_key,
 )
 from tripfold.plans import keyed
+from tripfold.plans.queries import legs_airports_filled
 from tripfold.profiles import AGENCY_PROFILE, STRICT
 from helpers import booking_row, bookings
 from tables import data_dir, spark_bag
@@ -115,6 +116,16 @@ def test_legs_are_shuffled_once_and_numbered_where_they_are(spark, capsys):
     assert (plan.count("- Exchange "), plan.count("ReusedExchange ")) == (1 + 1 + 4, 2)
 
 
+def test_a_plan_that_reads_numbered_legs_twice_shuffles_them_once(spark, capsys):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        legs_airports_filled(spark, data_dir("sf0.001")).explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert capsys.readouterr().out.count("- Exchange hashpartitioning(PaxName") == 1
+
+
 def test_a_trip_may_cross_a_period(spark):
     rows = [booking_row([("TK1", "2021-03-31 10:00:00"), ("TK2", "2021-04-01 09:00:00")], pax=None),
             booking_row([("TK1", "2021-03-31 10:00:00"), ("TK3", "2021-06-30 09:00:00")], pax=None)]
