@@ -253,6 +253,16 @@ def test_rejected_legs_account_for_every_filled_slot(spark):
     assert reasons <= {"no_flight", "bad_departure", "out_of_years", "placeholder", "duplicate_departure"}
 
 
+@pytest.mark.parametrize("crowded", [0, 10**6])
+def test_rejected_legs_of_crowded_keys(spark, crowded):
+    same = [("TK1", "2024-01-01 10:00"), ("TK2", "bad"), ("6E000", "2024-01-02 10:00"), ("TK3", "2024-01-01 10:00")]
+    rows = [booking_row(same, pax=pax) for pax in ("PAX/ONE", None)] * 3
+    found = rejected_legs_strict(bookings(spark, rows), crowded=crowded).collect()
+    assert Counter((r.PaxName, r.slot, r.reason) for r in found) == Counter({
+        (pax, slot, reason): n for pax in ("PAX/ONE", None) for slot, reason, n in (
+            (1, "duplicate_departure", 2), (2, "bad_departure", 3), (3, "placeholder", 3), (4, "duplicate_departure", 3))})
+
+
 def test_quarantine_counts_account_for_every_filled_slot(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     rows = queries.trip_table_quarantine_counts(spark, odd).collect()

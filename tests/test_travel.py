@@ -11,6 +11,7 @@ from helpers import agency, booking_row, bookings
 from tables import bag, data_dir, spark_bag
 from tripfold.layout import AGENCY, BOOKING_EXPORT, BOOKINGS
 from tripfold.plans import jobs
+from tripfold.operators.skew import split_by_asked
 from tripfold.plans.erasure import erase_passengers, passengers
 from tripfold.plans.keyed import clean_legs, dedupe_legs, keyed_trips
 from tripfold.plans.travel import SOURCES, headcount_periods, travel_master
@@ -153,6 +154,16 @@ def files_with(folder, text):
     return [f for root, _, names in os.walk(folder) for f in names if text in open(os.path.join(root, f), "rb").read()]
 
 
+@pytest.mark.parametrize("counters", [1, 1 << 22])
+def test_rows_that_cannot_be_asked_for_are_set_apart(spark, counters):
+    rows = spark.range(1000).selectExpr("CASE WHEN id > 9 THEN concat('p', id) END AS name", "'R1' AS ref")
+    asked = rows.where("name IN ('p10', 'p11')")
+    maybe, never = split_by_asked(rows, ["name", "ref"], asked, counters)
+    assert spark_bag(maybe.unionAll(never)) == spark_bag(rows)
+    assert maybe.where("name IN ('p10', 'p11')").count() == 2
+    assert maybe.count() == (1000 if counters == 1 else 2)
+
+
 def test_erasure(spark, scratch):
     # Made-up bookings for the test; a folder in the way gives the first table a path of its own.
     legs = [("TK1", "2024-01-01 10:00"), ("TK2", "bad")]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripfold.functions.passengers import filled_code, passenger_name
 from tripfold.layout import Layout
+from tripfold.operators.skew import split_by_asked
 from tripfold.sources.catalog import drop_previous, put_in_place, restore_table, stage_table
 
 REPORT = "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint"
@@ -33,9 +34,10 @@ def erase_passengers(spark: SparkSession, tables: dict[str, Layout], requests: D
         drop_previous(spark, table, wipe=True)  # of a run that stopped before this step
         rows, (name, booking) = spark.table(table), layout.key
         is_asked = (passenger_name(rows[name]) == asked["_passenger"]) & (filled_code(rows[booking]) == asked["_booking"])
+        maybe, others = split_by_asked(rows, [passenger_name(rows[name]), filled_code(rows[booking])], asked)
         before = after = rows.count()
-        if not rows.join(asked, is_asked, "left_semi").isEmpty():
-            staged, after = stage_table(rows.join(asked, is_asked, "left_anti"), table)
+        if not maybe.join(asked, is_asked, "left_semi").isEmpty():
+            staged, after = stage_table(others.unionAll(maybe.join(asked, is_asked, "left_anti")), table)
             put_in_place(spark, staged, table, wipe=True)
         report.append((table, before, before - after, after))
     return spark.createDataFrame(report, REPORT)

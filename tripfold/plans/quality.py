@@ -4,7 +4,7 @@ counts, rejected legs, repeated rows, name variants and shared tickets."""
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,6 +18,7 @@ from tripfold.functions.flights import (
 from tripfold.functions.sql import register_sql_functions
 from tripfold.layout import AGENCY, BOOKINGS, Layout
 from tripfold.operators.reshape import departure_type, unpivot_slots
+from tripfold.operators.skew import CROWDED, split_crowded
 from tripfold.profiles import AGENCY_YEARS, STRICT, STRICT_YEARS
 
 
@@ -96,15 +97,14 @@ def with_row_identity(df: DataFrame) -> DataFrame:
         return df.select("*", ident.alias("_row"))
 
 
-def rejected_legs_strict(df: DataFrame, layout: Layout = BOOKINGS) -> DataFrame:
+def rejected_legs_strict(df: DataFrame, layout: Layout = BOOKINGS, crowded: int = CROWDED) -> DataFrame:
     """Slots the strict job drops, with the first reason that drops them.
 
     Repeats are kept.  Every leg carries its row identity, so exactly one copy
     of each (key, departure) winner is kept and every other leg of the group
-    is reported.  The winner is found by an aggregate that combines map-side
-    and joined back, never by a per-group window.  A slot that already has a
-    reason has no winner to meet; ``_part`` spreads such slots over the join's
-    tasks, however many of them share one key.
+    is reported.  Slots with another reason are reported where they are read; the
+    others are shuffled once, by key.  For keys with more than ``crowded`` such legs the
+    winner is found by an aggregate that combines map-side and joined back.
     """
     dep_type = departure_type(df, layout)
     slots = unpivot_slots(with_row_identity(df), layout, extra=("_row",))
@@ -117,18 +117,17 @@ def rejected_legs_strict(df: DataFrame, layout: Layout = BOOKINGS) -> DataFrame:
                                  .when(ends_000("_flight"), "placeholder").alias("_early"))
     key = list(layout.key)
     order = ["slot", "_flight", "origin", "destination", *layout.non_key_header, "_row"]
-    winners = tagged.where(F.col("_early").isNull()).groupBy(*key, "_departure").agg(
-        F.min(F.struct(*[F.col(c) for c in order])).alias("_win"))
-    winners = winners.select(F.struct(*key, "_departure").alias("_group"), F.lit(0).alias("_part"),
-                             F.struct(F.col("_win._row"), F.col("_win.slot")).alias("_win"))
-    placed = tagged.select(
-        "*", F.struct(*key, "_departure").alias("_group"),
-        F.when(F.col("_early").isNull(), 0).otherwise(1 + F.pmod(F.hash("_row", "slot"), F.lit(1 << 20))).alias("_part"))
-    met = placed.join(winners, ["_group", "_part"], "left")
-    dropped = met.where(F.col("_early").isNotNull() | (F.struct("_row", "slot") != F.col("_win")))
-    return dropped.select(*layout.header, "slot", "flight",
-                          F.col("departure_text").cast("string").alias("departure_text"),
-                          F.coalesce("_early", F.lit("duplicate_departure")).alias("reason"))
+    few, many = split_crowded(tagged.where(F.col("_early").isNull()), key, crowded)
+    first = Window.partitionBy(*key, "_departure").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    few = few.repartition(*key).withColumn("_rank", F.row_number().over(first)).where("_rank > 1")
+    group = F.struct(*key, "_departure").alias("_group")
+    winners = many.groupBy(group).agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_win"))
+    many = many.select("*", group).join(winners, "_group").where(
+        F.struct("_row", "slot") != F.struct(F.col("_win._row"), F.col("_win.slot")))
+    out = [*layout.header, "slot", "flight", F.col("departure_text").cast("string").alias("departure_text"),
+           F.coalesce("_early", F.lit("duplicate_departure")).alias("reason")]
+    early = tagged.where(F.col("_early").isNotNull())
+    return early.select(*out).unionAll(few.select(*out)).unionAll(many.select(*out))
 
 
 REASONS = ("no_flight", "bad_departure", "out_of_years", "placeholder", "duplicate_departure")
